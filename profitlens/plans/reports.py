@@ -29,7 +29,7 @@ def sums(*names: str) -> list[Column]:
 
 def count_when(cond: Column) -> Column:
     """Number of rows where ``cond`` holds; 0 (never NULL) when there are none."""
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
 
 def with_margin(df: DataFrame, name: str = "profit_margin_pct") -> DataFrame:

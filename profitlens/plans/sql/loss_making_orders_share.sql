@@ -1,5 +1,5 @@
 , o AS (SELECT order_id, min(order_date) AS order_date, count(*) AS lines, sum(sales) AS total_sales, sum(profit) AS total_profit, CAST((CAST((sum(profit)) * 100 AS HUGEINT) * 1000000) // NULLIF(CAST((sum(sales)) * 100 AS HUGEINT), 0) AS DECIMAL(31,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS profit_margin_pct,
        CAST(max(extreme_loss_flag) AS INTEGER) AS has_extreme_loss
 FROM detail WHERE order_id IS NOT NULL GROUP BY order_id),
-t AS (SELECT count(*) AS n, CAST(sum(CASE WHEN total_profit < 0 THEN 1 ELSE 0 END) AS BIGINT) AS l, sum(CASE WHEN total_profit < 0 THEN total_profit END) AS p FROM o)
+t AS (SELECT count(*) AS n, CAST(coalesce(sum(CASE WHEN total_profit < 0 THEN 1 ELSE 0 END), 0) AS BIGINT) AS l, sum(CASE WHEN total_profit < 0 THEN total_profit END) AS p FROM o)
 SELECT n AS total_orders, l AS loss_orders, CAST((CAST(l AS HUGEINT) * 1000000) // NULLIF(CAST(n AS HUGEINT), 0) AS DECIMAL(31,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS loss_order_share, p AS loss_orders_profit FROM t
