@@ -1,10 +1,10 @@
 """Reusable DataFrame operators."""
 
 from profitlens.operators.joins import join_dimension, small_enough
-from profitlens.operators.keys import with_dense_key
+from profitlens.operators.keys import dense_key, with_dense_key
 from profitlens.operators.workspace import checkpoint_root, materialize, new_work_dir
 
 __all__ = [
-    "join_dimension", "small_enough", "with_dense_key", "checkpoint_root",
+    "join_dimension", "small_enough", "dense_key", "with_dense_key", "checkpoint_root",
     "materialize", "new_work_dir",
 ]

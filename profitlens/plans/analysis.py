@@ -25,6 +25,8 @@ from profitlens.plans.reports import (
     sales_summary_monthly_mom,
     sums,
 )
+from profitlens.operators.joins import join_dimension
+from profitlens.operators.keys import ranked_running_total
 from profitlens.plans.star import Star
 
 
@@ -469,7 +471,7 @@ def customer_cohort_sales(star: Star) -> DataFrame:
     cohorts = first.select(
         "customer_id", F.year("_first").alias("cohort_year"), F.month("_first").alias("cohort_month")
     )
-    tagged = lines.join(cohorts, "customer_id")
+    tagged = join_dimension(lines, cohorts, ["customer_id"])
     return tagged.groupBy("cohort_year", "cohort_month", "year", "month").agg(
         F.count_distinct("customer_id").alias("customers"), *sums("sales", "profit")
     )
@@ -478,24 +480,17 @@ def customer_cohort_sales(star: Star) -> DataFrame:
 def loss_pareto_products(star: Star) -> DataFrame:
     """Products ranked by total loss, with the cumulative share of all losses.
 
-    Ranking needs one ordered pass over the products with a loss; the window
-    runs over one row per product, not per line.
+    The ranking and the running total are computed by a distributed sort
+    (``ranked_running_total``), so no single task holds every product.
     """
     losses = (
         star.detail.filter(F.col("profit") < 0)
         .groupBy("product_id")
-        .agg((-F.sum("profit")).alias("loss"))
+        .agg((-F.sum("profit")).cast("decimal(22,2)").alias("loss"))
         .filter(F.col("loss") > 0)
     )
-    w = Window.orderBy(F.col("loss").desc(), F.col("product_id").asc())
-    ranked = losses.select(
-        "product_id",
-        F.col("loss").cast("decimal(22,2)").alias("loss"),
-        F.row_number().over(w).cast("long").alias("loss_rank"),
-        F.sum("loss").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-    )
-    total = losses.agg(F.sum("loss")).first()[0]
-    return ranked.select(
-        "product_id", "loss", "loss_rank",
-        truncated_ratio("_cum", F.lit(total).cast("decimal(38,2)")).alias("cumulative_loss_share"),
+    ranked, total = ranked_running_total(
+        losses, [F.col("loss").desc(), F.col("product_id").asc()], "loss", "loss_rank", "_cum", "loss_pareto"
     )
+    share = truncated_ratio(F.col("_cum"), F.lit(total if total is not None else 0).cast("decimal(38,2)"))
+    return ranked.select("product_id", "loss", "loss_rank", share.alias("cumulative_loss_share"))

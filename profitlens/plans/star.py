@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from profitlens.functions.calendar import date_key, day_of_week, month_name, week_of_year
 from profitlens.functions.ratios import line_margin, loss_threshold
 from profitlens.operators.joins import join_dimension
-from profitlens.operators.keys import with_dense_key
+from profitlens.operators.keys import dense_key
 from profitlens.operators.workspace import materialize
 from profitlens.schema import (
     CUSTOMER_LOCATION,
@@ -37,6 +37,11 @@ def staging(order_lines: DataFrame) -> DataFrame:
 
 
 def dim_customer(stg: DataFrame) -> DataFrame:
+    """One row per customer id and delivery location, keyed 1..n in location order (see below)."""
+    return dim_customer_with_count(stg)[0]
+
+
+def dim_customer_with_count(stg: DataFrame) -> tuple[DataFrame, int]:
     """One row per customer id and delivery location, keyed 1..n in location order.
 
     The grain is the location, not the customer: a customer ordering from
@@ -48,19 +53,24 @@ def dim_customer(stg: DataFrame) -> DataFrame:
         F.max("customer_name").alias("customer_name"),
         F.max("segment").alias("segment"),
     )
-    keyed = with_dense_key(grouped, CUSTOMER_LOCATION, "customer_key", "dim_customer")
-    return keyed.select(*DIM_CUSTOMER_COLUMNS)
+    keyed, n = dense_key(grouped, CUSTOMER_LOCATION, "customer_key", "dim_customer")
+    return keyed.select(*DIM_CUSTOMER_COLUMNS), n
 
 
 def dim_product(stg: DataFrame) -> DataFrame:
+    """One row per product id, keyed 1..n in id order (see below)."""
+    return dim_product_with_count(stg)[0]
+
+
+def dim_product_with_count(stg: DataFrame) -> tuple[DataFrame, int]:
     """One row per product id, keyed 1..n in id order; labels are per-column maxima."""
     grouped = stg.groupBy("product_id").agg(
         F.max("category").alias("category"),
         F.max("sub_category").alias("sub_category"),
         F.max("product_name").alias("product_name"),
     )
-    keyed = with_dense_key(grouped, ["product_id"], "product_key", "dim_product")
-    return keyed.select(*DIM_PRODUCT_COLUMNS)
+    keyed, n = dense_key(grouped, ["product_id"], "product_key", "dim_product")
+    return keyed.select(*DIM_PRODUCT_COLUMNS), n
 
 
 def date_spine(stg: DataFrame) -> DataFrame:
@@ -126,7 +136,20 @@ def fact_sales(
     products: DataFrame,
     calendar: DataFrame,
     threshold=None,
+    counts: dict[str, int] | None = None,
 ) -> DataFrame:
+    """The sales fact (see ``fact_sales_with_count``)."""
+    return fact_sales_with_count(stg, customers, products, calendar, threshold, counts)[0]
+
+
+def fact_sales_with_count(
+    stg: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    calendar: DataFrame,
+    threshold=None,
+    counts: dict[str, int] | None = None,
+) -> tuple[DataFrame, int]:
     """The sales fact: staging lines with surrogate keys, line metrics and a dense line key.
 
     A line matches the customer rows equal in id, country, city, state and
@@ -144,13 +167,18 @@ def fact_sales(
     lines = stg.withColumn("_postal", F.coalesce(F.col("postal_code"), F.lit("")))
     on_customer = [F.col(c) == F.col(f"_c_{c}") for c in ("customer_id", "country", "city", "state", "region")]
     on_customer.append(F.col("_postal") == F.col("_c_postal"))
-    with_customer = join_dimension(lines, cust, on_customer)
+    counts = counts or {}
+    with_customer = join_dimension(lines, cust, on_customer, dim_rows=counts.get("dim_customer"))
 
     prod = products.select("product_key", F.col("product_id").alias("_p_product_id"))
-    with_product = join_dimension(with_customer, prod, [F.col("product_id") == F.col("_p_product_id")])
+    with_product = join_dimension(
+        with_customer, prod, [F.col("product_id") == F.col("_p_product_id")], dim_rows=counts.get("dim_product")
+    )
 
     days = calendar.select("date_key", "calendar_date")
-    n_days = days.count()
+    n_days = counts.get("dim_date")
+    if n_days is None:
+        n_days = days.count()
     order_day = days.select(F.col("date_key").alias("order_date_key"), F.col("calendar_date").alias("_od"))
     ship_day = days.select(F.col("date_key").alias("ship_date_key"), F.col("calendar_date").alias("_sd"))
     dated = join_dimension(with_product, order_day, [F.col("order_date") == F.col("_od")], dim_rows=n_days)
@@ -163,8 +191,8 @@ def fact_sales(
         ),
         threshold,
     )
-    keyed = with_dense_key(unkeyed, FACT_KEY_ORDER, "sales_key", "fact_sales")
-    return keyed.select(*FACT_COLUMNS)
+    keyed, n = dense_key(unkeyed, FACT_KEY_ORDER, "sales_key", "fact_sales")
+    return keyed.select(*FACT_COLUMNS), n
 
 
 # Columns of the denormalised line table the reports read.
@@ -179,17 +207,26 @@ DETAIL_COLUMNS = [
 ]
 
 
-def denormalize(fact: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+def denormalize(
+    fact: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    calendar: DataFrame,
+    counts: dict[str, int] | None = None,
+) -> DataFrame:
     """Every fact line with its customer, product and both calendar rows' attributes."""
+    counts = counts or {}
     cal = calendar.select(
         F.col("date_key").alias("order_date_key"),
         F.col("calendar_date").alias("order_date"),
         "year", "quarter", "month", "month_name", "day_of_month", "day_of_week", "week_of_year",
     )
-    n_days = cal.count()
+    n_days = counts.get("dim_date")
+    if n_days is None:
+        n_days = cal.count()
     ship = calendar.select(F.col("date_key").alias("ship_date_key"), F.col("calendar_date").alias("ship_date"))
-    out = join_dimension(fact, customers, ["customer_key"])
-    out = join_dimension(out, products, ["product_key"])
+    out = join_dimension(fact, customers, ["customer_key"], dim_rows=counts.get("dim_customer"))
+    out = join_dimension(out, products, ["product_key"], dim_rows=counts.get("dim_product"))
     out = join_dimension(out, cal, ["order_date_key"], dim_rows=n_days)
     out = join_dimension(out, ship, ["ship_date_key"], dim_rows=n_days)
     return out.select(*DETAIL_COLUMNS)
@@ -209,13 +246,14 @@ class Star:
     dim_date: DataFrame
     fact_sales: DataFrame
     threshold: object = None
+    counts: dict[str, int] = field(default_factory=dict)
     _detail: DataFrame | None = field(default=None, repr=False)
 
     @property
     def detail(self) -> DataFrame:
         if self._detail is None:
             self._detail = materialize(
-                denormalize(self.fact_sales, self.dim_customer, self.dim_product, self.dim_date),
+                denormalize(self.fact_sales, self.dim_customer, self.dim_product, self.dim_date, self.counts),
                 "sales_detail",
             )
         return self._detail
@@ -232,8 +270,10 @@ class Star:
 
 def build_star(stg: DataFrame, threshold=None) -> Star:
     """Build and store the three dimensions and the fact from a staging table."""
-    customers = dim_customer(stg)
-    products = dim_product(stg)
+    customers, n_customers = dim_customer_with_count(stg)
+    products, n_products = dim_product_with_count(stg)
     calendar = materialize(dim_date(date_spine(stg)), "dim_date")
-    fact = fact_sales(stg, customers, products, calendar, threshold)
-    return Star(stg, customers, products, calendar, fact, threshold)
+    counts = {"dim_customer": n_customers, "dim_product": n_products, "dim_date": calendar.count()}
+    fact, n_fact = fact_sales_with_count(stg, customers, products, calendar, threshold, counts)
+    counts["fact_sales"] = n_fact
+    return Star(stg, customers, products, calendar, fact, threshold, counts)
