@@ -181,8 +181,7 @@ def extreme_loss_flag_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_smoke(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = reports.sales_summary_monthly(star_for(spark, data_dir))
-    return quality.view_smoke(view, ["year", "month"])
+    return quality.view_smoke_of(star_for(spark, data_dir))
 
 
 def multi_location_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profitlens.plans import reports
 from profitlens.plans.reports import count_when
 from profitlens.plans.star import Star
 from profitlens.schema import CONSTRAINT_RULES, STAGING_COLUMNS
@@ -148,6 +149,20 @@ def view_smoke(view: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
     return view.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
 
 
+# Reporting views a smoke test can name, with their key columns.
+SMOKE_VIEWS = {
+    "sales_summary_monthly": (reports.sales_summary_monthly, ["year", "month"]),
+    "regional_sales_monthly": (reports.regional_sales_monthly, ["year", "month", "region"]),
+    "product_performance": (reports.product_performance, ["product_id"]),
+}
+
+
+def view_smoke_of(star: Star, view: str = "sales_summary_monthly", n: int = 5) -> DataFrame:
+    """The first n rows of a named reporting view in key order."""
+    build, keys = SMOKE_VIEWS[view]
+    return view_smoke(build(star), keys, n)
+
+
 def multi_location_customers(customers: DataFrame) -> DataFrame:
     """Customer ids with two or more dimension rows, and their distinct cities and postal codes."""
     return (
