@@ -343,6 +343,14 @@ def loss_pareto_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.loss_pareto_products(star_for(spark, data_dir))
 
 
+def discount_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.discount_band_trend(star_for(spark, data_dir))
+
+
+def state_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.state_profitability(star_for(spark, data_dir))
+
+
 # Approximate summaries ---------------------------------------------------------
 
 

@@ -494,3 +494,36 @@ def loss_pareto_products(star: Star) -> DataFrame:
     )
     share = truncated_ratio(F.col("_cum"), F.lit(total if total is not None else 0).cast("decimal(38,2)"))
     return ranked.select("product_id", "loss", "loss_rank", share.alias("cumulative_loss_share"))
+
+
+def discount_band_trend(star: Star) -> DataFrame:
+    """Lines, sums and margin per order quarter and discount band.
+
+    Shows whether deeper discounts erode margin more over time; bands as in
+    ``profit_by_discount_bucket``.
+    """
+    banded = star.detail.withColumn("discount_bucket", discount_band("discount"))
+    agg = banded.groupBy("year", "quarter", "discount_bucket").agg(
+        F.count(F.lit(1)).alias("transactions"), *sums("sales", "profit")
+    )
+    return agg.select(
+        "year", "quarter", "discount_bucket", "transactions", "total_sales", "total_profit",
+        margin("total_profit", "total_sales").alias("profit_margin_pct"),
+    )
+
+
+def state_profitability(star: Star) -> DataFrame:
+    """Geographic drill-down of the regional dashboard: per region and state.
+
+    Lines, distinct orders, sums, margin, and extreme-loss lines.
+    """
+    agg = star.detail.groupBy("region", "state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        order_count().alias("order_count"),
+        *sums("sales", "profit"),
+        count_when(F.col("extreme_loss_flag") == 1).alias("extreme_loss_lines"),
+    )
+    return agg.select(
+        "region", "state", "lines", "order_count", "total_sales", "total_profit",
+        margin("total_profit", "total_sales").alias("profit_margin_pct"), "extreme_loss_lines",
+    )

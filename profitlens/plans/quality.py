@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profitlens.operators.joins import join_dimension
 from profitlens.plans import reports
 from profitlens.plans.reports import count_when
 from profitlens.plans.star import Star
@@ -58,14 +59,14 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
 def missing_customer_keys(stg: DataFrame, customers: DataFrame) -> DataFrame:
     """Staging rows whose customer id finds no customer row; a NULL id counts as missing."""
     ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    missing = stg.select("customer_id").join(ids, "customer_id", "left_anti")
+    missing = join_dimension(stg.select("customer_id"), ids, ["customer_id"], "left_anti")
     return missing.agg(F.count(F.lit(1)).alias("missing_customer_keys"))
 
 
 def missing_product_keys(stg: DataFrame, products: DataFrame) -> DataFrame:
     """Staging rows whose product id finds no product row; a NULL id counts as missing."""
     ids = products.select("product_id").filter(F.col("product_id").isNotNull())
-    missing = stg.select("product_id").join(ids, "product_id", "left_anti")
+    missing = join_dimension(stg.select("product_id"), ids, ["product_id"], "left_anti")
     return missing.agg(F.count(F.lit(1)).alias("missing_product_keys"))
 
 
