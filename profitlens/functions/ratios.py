@@ -61,16 +61,36 @@ def decimal_mean(total: Column | str, count: Column | str) -> Column:
     return truncated_ratio(_as_column(total), _as_column(count).cast("decimal(20,0)"), 6, 38)
 
 
+def _cents(amount: Column | str) -> Column:
+    """A decimal(12,2) amount as its exact number of cents (a long)."""
+    hundred = F.lit(100).cast("decimal(3,0)")
+    return (_as_column(amount).cast("decimal(12,2)") * hundred).cast("long")
+
+
 def line_margin(profit: Column | str, sales: Column | str) -> Column:
     """Line margin profit / sales rounded half away from zero to 6 decimals, as decimal(12,6).
 
-    The quotient is truncated exactly at 7 decimals and then rounded; since the
-    7-decimal truncation keeps the digit that decides the rounding, this equals
-    rounding the exact quotient. NULL when either side is NULL, sales is 0, or
-    the margin does not fit decimal(12,6).
+    Runs on every fact line, so it avoids wide-decimal division. With both
+    amounts in cents (below 10^12 in magnitude), A = |cents(profit)| * 10^6
+    fits a long; a floating-point quotient of A by B = |cents(sales)| is off by
+    at most one for every margin that fits decimal(12,6), and one exact
+    integer correction step (on the remainder A - q * B) makes it the true
+    truncated quotient. The remainder then decides the rounding exactly, and
+    the result, a whole number of millionths, converts to decimal without
+    loss. NULL when either side is NULL, sales is 0, or the margin does not
+    fit decimal(12,6).
     """
-    seven = truncated_ratio(profit, sales, 7, 20)
-    return F.round(seven, 6).try_cast("decimal(12,6)")
+    p, s = _cents(profit), _cents(sales)
+    a = F.abs(p) * F.lit(1_000_000)
+    b = F.abs(F.when(s != 0, s))
+    guess = F.floor(a.cast("double") / b.cast("double")).cast("long")
+    rest = a - guess * b
+    q = F.when(rest < 0, guess - 1).when(rest >= b, guess + 1).otherwise(guess)
+    rest = a - q * b
+    rounded = F.when(rest * 2 >= b, q + 1).otherwise(q)
+    signed = F.when((p < 0) != (s < 0), -rounded).otherwise(rounded)
+    fits = rounded < F.lit(10**12)
+    return F.when(fits, (signed.cast("double") / F.lit(1e6)).cast("decimal(12,6)"))
 
 
 def loss_threshold(value: str | Decimal | float | int | None = None) -> Column:

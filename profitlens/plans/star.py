@@ -138,11 +138,12 @@ def fact_sales(
     threshold=None,
     counts: dict[str, int] | None = None,
 ) -> DataFrame:
-    """The sales fact (see ``fact_sales_with_count``)."""
-    return fact_sales_with_count(stg, customers, products, calendar, threshold, counts)[0]
+    """The sales fact (see ``keyed_lines``): its 15 columns."""
+    lines, _ = keyed_lines(stg, customers, products, calendar, threshold, counts)
+    return lines.select(*FACT_COLUMNS)
 
 
-def fact_sales_with_count(
+def keyed_lines(
     stg: DataFrame,
     customers: DataFrame,
     products: DataFrame,
@@ -150,7 +151,7 @@ def fact_sales_with_count(
     threshold=None,
     counts: dict[str, int] | None = None,
 ) -> tuple[DataFrame, int]:
-    """The sales fact: staging lines with surrogate keys, line metrics and a dense line key.
+    """Fact lines with surrogate keys, line metrics, a dense line key and all dimension attributes.
 
     A line matches the customer rows equal in id, country, city, state and
     region (NULL never matches) whose postal code equals the line's once NULL
@@ -158,29 +159,43 @@ def fact_sales_with_count(
     and with an empty one matches twice. Product id and both dates must match
     too; unmatched lines are dropped and repeated lines stay repeated.
     sales_key numbers the lines in the order of ``FACT_KEY_ORDER``.
+
+    The attributes of the matched customer, product and calendar rows are
+    carried along, so the one join pass and the one sort that build the fact
+    also build the denormalised detail table (``DETAIL_COLUMNS``); the fact is
+    its projection. Returns the stored lines and their number.
     """
+    counts = counts or {}
     cust = customers.select(
         "customer_key",
         *[F.col(c).alias(f"_c_{c}") for c in ("customer_id", "country", "city", "state", "region")],
         F.coalesce(F.col("postal_code"), F.lit("")).alias("_c_postal"),
+        F.col("customer_name").alias("_c_customer_name"),
+        F.col("segment").alias("_c_segment"),
+        F.col("postal_code").alias("_c_postal_code"),
     )
     lines = stg.withColumn("_postal", F.coalesce(F.col("postal_code"), F.lit("")))
     on_customer = [F.col(c) == F.col(f"_c_{c}") for c in ("customer_id", "country", "city", "state", "region")]
     on_customer.append(F.col("_postal") == F.col("_c_postal"))
-    counts = counts or {}
     with_customer = join_dimension(lines, cust, on_customer, dim_rows=counts.get("dim_customer"))
 
-    prod = products.select("product_key", F.col("product_id").alias("_p_product_id"))
+    prod = products.select(
+        "product_key",
+        *[F.col(c).alias(f"_p_{c}") for c in ("product_id", "category", "sub_category", "product_name")],
+    )
     with_product = join_dimension(
         with_customer, prod, [F.col("product_id") == F.col("_p_product_id")], dim_rows=counts.get("dim_product")
     )
 
-    days = calendar.select("date_key", "calendar_date")
     n_days = counts.get("dim_date")
     if n_days is None:
-        n_days = days.count()
-    order_day = days.select(F.col("date_key").alias("order_date_key"), F.col("calendar_date").alias("_od"))
-    ship_day = days.select(F.col("date_key").alias("ship_date_key"), F.col("calendar_date").alias("_sd"))
+        n_days = calendar.count()
+    order_day = calendar.select(
+        F.col("date_key").alias("order_date_key"),
+        F.col("calendar_date").alias("_od"),
+        *[F.col(c).alias(f"_d_{c}") for c in CALENDAR_ATTRIBUTES],
+    )
+    ship_day = calendar.select(F.col("date_key").alias("ship_date_key"), F.col("calendar_date").alias("_sd"))
     dated = join_dimension(with_product, order_day, [F.col("order_date") == F.col("_od")], dim_rows=n_days)
     dated = join_dimension(dated, ship_day, [F.col("ship_date") == F.col("_sd")], dim_rows=n_days)
 
@@ -188,13 +203,19 @@ def fact_sales_with_count(
         dated.select(
             "order_id", "row_id", "order_date_key", "ship_date_key", "customer_key",
             "product_key", "ship_mode", "sales", "quantity", "discount", "profit",
+            "order_date", *[F.col(f"_d_{c}").alias(c) for c in CALENDAR_ATTRIBUTES], "ship_date",
+            "customer_id", F.col("_c_customer_name").alias("customer_name"), F.col("_c_segment").alias("segment"),
+            "country", "city", "state", F.col("_c_postal_code").alias("postal_code"), "region",
+            "product_id", *[F.col(f"_p_{c}").alias(c) for c in ("category", "sub_category", "product_name")],
         ),
         threshold,
     )
-    keyed, n = dense_key(unkeyed, FACT_KEY_ORDER, "sales_key", "fact_sales")
-    return keyed.select(*FACT_COLUMNS), n
+    keyed, n = dense_key(unkeyed, FACT_KEY_ORDER, "sales_key", "sales_detail")
+    return keyed.select(*DETAIL_COLUMNS), n
 
 
+CALENDAR_ATTRIBUTES = ["year", "quarter", "month", "month_name", "day_of_month", "day_of_week", "week_of_year"]
+
 # Columns of the denormalised line table the reports read.
 DETAIL_COLUMNS = [
     "sales_key", "order_id", "row_id", "order_date_key", "ship_date_key", "customer_key",
@@ -236,8 +257,9 @@ def denormalize(
 class Star:
     """The staging table and the four star tables built from it.
 
-    ``detail`` is the fact joined once to all dimensions and stored; reports
-    group it instead of repeating the same joins for every question.
+    ``detail`` is the fact with all its dimension attributes, stored once;
+    reports group it instead of repeating the same joins for every question.
+    When the star is built by ``build_star`` the fact is a projection of it.
     """
 
     staging: DataFrame
@@ -249,6 +271,13 @@ class Star:
     counts: dict[str, int] = field(default_factory=dict)
     _detail: DataFrame | None = field(default=None, repr=False)
 
+    @classmethod
+    def from_lines(cls, stg, customers, products, calendar, lines: DataFrame, threshold=None, counts=None) -> "Star":
+        """A star whose fact and detail are projections of stored keyed lines."""
+        star = cls(stg, customers, products, calendar, lines.select(*FACT_COLUMNS), threshold, counts or {})
+        star._detail = lines.select(*DETAIL_COLUMNS)
+        return star
+
     @property
     def detail(self) -> DataFrame:
         if self._detail is None:
@@ -269,11 +298,11 @@ class Star:
 
 
 def build_star(stg: DataFrame, threshold=None) -> Star:
-    """Build and store the three dimensions and the fact from a staging table."""
+    """Build and store the three dimensions and the fact (with its detail) from a staging table."""
     customers, n_customers = dim_customer_with_count(stg)
     products, n_products = dim_product_with_count(stg)
     calendar = materialize(dim_date(date_spine(stg)), "dim_date")
     counts = {"dim_customer": n_customers, "dim_product": n_products, "dim_date": calendar.count()}
-    fact, n_fact = fact_sales_with_count(stg, customers, products, calendar, threshold, counts)
-    counts["fact_sales"] = n_fact
-    return Star(stg, customers, products, calendar, fact, threshold, counts)
+    lines, n_lines = keyed_lines(stg, customers, products, calendar, threshold, counts)
+    counts["fact_sales"] = n_lines
+    return Star.from_lines(stg, customers, products, calendar, lines, threshold, counts)

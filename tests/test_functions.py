@@ -29,10 +29,13 @@ def _exact(num: Decimal, den: Decimal, places: int, rounding) -> Decimal | None:
         return (num / den).quantize(Decimal(1).scaleb(-places), rounding=rounding)
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(money, money), min_size=200, max_size=200))
 def test_ratios_are_exact(spark, pairs):
-    pairs += [(Decimal("-2.00"), Decimal("3.00")), (Decimal("2.00"), Decimal("3.00")), (Decimal("1.00"), Decimal("0.00")),
+    pairs += [(Decimal("0.01"), Decimal("20000.00")), (Decimal("-0.01"), Decimal("20000.00")),
+              (Decimal("0.03"), Decimal("-20000.00")), (Decimal("9999999999.99"), Decimal("0.01")),
+              (Decimal("9999.99"), Decimal("0.01")), (Decimal("-999999.99"), Decimal("1.00")),
+              (Decimal("9999999999.99"), Decimal("9999999999.98")), (Decimal("1.00"), Decimal("8.00")),(Decimal("-2.00"), Decimal("3.00")), (Decimal("2.00"), Decimal("3.00")), (Decimal("1.00"), Decimal("0.00")),
               (Decimal("-0.01"), Decimal("0.03")), (Decimal("0.05"), Decimal("1000000.00")), (None, Decimal("1.00"))]
     df = spark.createDataFrame(pairs, "n decimal(22,2), d decimal(22,2)")
     rows = df.select(
