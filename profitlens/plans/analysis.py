@@ -66,9 +66,9 @@ def extreme_loss_share(star: Star, threshold=None) -> DataFrame:
     """Extreme-loss profit as a signed fraction of total profit.
 
     ``extreme_loss_transactions`` counts every fact line, not only the losses:
-    the original report labels the unfiltered line count that way, and the
-    label is kept so existing dashboards read the same figure. The loss count
-    itself is in ``extreme_loss_summary``.
+    the loss dashboards read the unfiltered line count under that name, so
+    the name and value are kept. The loss count itself is in
+    ``extreme_loss_summary``.
     """
     t = loss_threshold(threshold)
     agg = star.fact_sales.agg(

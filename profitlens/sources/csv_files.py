@@ -4,7 +4,7 @@
 file's lines keep their order and numbers), which ``csv_text`` parses exactly
 as it parses the landing table. ``read_csv_inferred`` reads exports the way a
 spreadsheet import tool would, guessing types, and ``conform_staging`` brings
-any such table to the typed staging contract with a quarantine for values
+any such table to the typed staging schema with a quarantine for values
 that do not convert.
 """
 

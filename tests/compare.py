@@ -1,4 +1,4 @@
-"""Row comparison of Spark results with reference results."""
+"""Row comparison of Spark results with expected results."""
 
 from __future__ import annotations
 
