@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -131,3 +132,51 @@ def test_forecast_covers_next_months_per_region(spark, sf_dir):
     assert fc.forecast_sales.notna().all()
     last = star.detail.agg(F.max(F.col("year") * 12 + F.col("month") - 1)).first()[0]
     assert set(fc.year * 12 + fc.month - 1) == {last + 1, last + 2, last + 3}
+
+
+def test_forecast_beats_naive_forecasts_on_held_out_months(spark):
+    from tests.conftest import data_root
+
+    star = jobs.star_for(spark, os.path.join(data_root(), "sf0.1"))
+    actual = (
+        star.detail.groupBy("region", "year", "month").agg(F.sum("sales").cast("double").alias("y")).toPandas()
+    )
+    actual["t"] = actual.year * 12 + actual.month - 1
+    errors = {"model": [], "level": [], "last_year": []}
+    for cut in [(2018, 9), (2018, 12), (2019, 3), (2019, 6), (2019, 9)]:
+        ct = cut[0] * 12 + cut[1] - 1
+        fc = models.monthly_sales_forecast(star, 3, cut).toPandas()
+        fc["t"] = fc.year * 12 + fc.month - 1
+        hist = actual[actual.t <= ct]
+        for r in fc.itertuples():
+            y = actual[(actual.region == r.region) & (actual.t == r.t)].y
+            ly = actual[(actual.region == r.region) & (actual.t == r.t - 12)].y
+            if y.empty or ly.empty:
+                continue
+            h = hist[hist.region == r.region]
+            level = h[h.t > ct - 12].y.mean()
+            y = y.iloc[0]
+            errors["model"].append(abs(r.forecast_sales - y) / y)
+            errors["level"].append(abs(level - y) / y)
+            errors["last_year"].append(abs(ly.iloc[0] - y) / y)
+    mape = {k: float(np.mean(v)) for k, v in errors.items()}
+    assert len(errors["model"]) >= 40
+    assert mape["model"] < mape["level"] and mape["model"] < mape["last_year"], mape
+
+
+def test_rfm_features_match_pandas(spark, sf_dir):
+    star = jobs.star_for(spark, sf_dir)
+    d = _detail(spark, sf_dir)
+    d = d[d.customer_id.notna()]
+    last = d.order_date.max()
+    g = d.groupby("customer_id")
+    expected = pd.DataFrame({
+        "recency_days": g.order_date.max().map(lambda x: (last - x).days),
+        "frequency": g.order_id.nunique(),
+        "monetary": g.sales.apply(lambda s: sum(v for v in s if v is not None)),
+    })
+    got = models.customer_rfm_segments(star).toPandas().set_index("customer_id")
+    got = got.loc[expected.index]
+    assert (got.recency_days == expected.recency_days).all()
+    assert (got.frequency == expected.frequency).all()
+    assert (got.monetary == expected.monetary).all()
