@@ -19,7 +19,7 @@ from profitlens.plans.star import Star, build_star, date_spine, line_metrics, st
 from profitlens.sources import csv_text, imported, warehouse
 from profitlens.sources.order_lines import read_order_lines, read_table
 from profitlens.streaming import feeds
-from profitlens.operators.workspace import new_work_dir
+from profitlens.operators.workspace import new_work_dir, release_work_dirs
 
 _stars: dict[tuple[str, str], Star] = {}
 _lock = threading.Lock()
@@ -40,6 +40,14 @@ def star_for(spark: SparkSession, data_dir: str) -> Star:
         return star
 
 
+def release(spark: SparkSession) -> int:
+    """Forget the cached stars of this session and delete the work folders this process made."""
+    with _lock:
+        for key in [k for k in _stars if k[0] == _session_id(spark)]:
+            del _stars[key]
+    return release_work_dirs(spark)
+
+
 def staging_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging(read_order_lines(spark, data_dir))
 

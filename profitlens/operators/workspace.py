@@ -9,6 +9,7 @@ and unlike an RDD checkpoint they keep column pruning and filter pushdown.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
+# Work folders made by this process, so they can be released at the end of a run.
+_made: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -43,7 +47,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder path under the checkpoint root."""
     root = checkpoint_root(spark)
-    return os.path.join(root, "profitlens", f"{label}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(root, "profitlens", f"{label}-{uuid.uuid4().hex[:12]}")
+    _made.append(path)
+    return path
+
+
+def release_work_dirs(spark: SparkSession, paths: list[str] | None = None) -> int:
+    """Delete work folders this process made with ``new_work_dir`` (all, or those in ``paths``).
+
+    Returns how many were deleted.
+
+    Stored intermediates (keyed dimensions, the detail table, streaming
+    state) are otherwise kept until the checkpoint folder is cleaned. Only
+    folders made by this process are touched; DataFrames read from them are
+    unusable afterwards.
+    """
+    released = 0
+    chosen = [p for p in _made if paths is None or p in paths]
+    for path in chosen:
+        _made.remove(path)
+        if "://" in path and not path.startswith("file:"):
+            hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            released += bool(fs.delete(hadoop_path, True))
+        else:
+            local = path[len("file:"):] if path.startswith("file:") else path
+            if os.path.isdir(local):
+                shutil.rmtree(local)
+                released += 1
+    return released
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -80,3 +80,17 @@ def test_discount_bands_include_upper_bounds(spark):
     got = [r[0] for r in df.select(discount_band("discount")).collect()]
     assert got == ["40%+", "0–10%", "No Discount", "No Discount", "0–10%", "0–10%", "10–20%", "10–20%",
                    "20–40%", "20–40%", "40%+", "40%+"]
+
+
+def test_release_deletes_only_folders_it_made(spark, tmp_path):
+    import os
+
+    from profitlens.operators.workspace import new_work_dir, release_work_dirs
+
+    keep = tmp_path / "keep"
+    keep.mkdir()
+    folder = new_work_dir(spark, "release-check")
+    spark.range(10).write.parquet(folder)
+    assert os.path.isdir(folder)
+    assert release_work_dirs(spark, [folder, str(keep)]) == 1
+    assert not os.path.exists(folder) and keep.exists()
