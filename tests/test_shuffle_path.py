@@ -33,7 +33,8 @@ def skewed(spark, sf_dir, tmp_path_factory):
     # Repeat the largest customer's lines until it holds about a third of the feed.
     n_hot, n_all = hot.count(), lines.count()
     copies = max(1, round((n_all - n_hot) / (2 * n_hot)))
-    feed = lines.unionByName(hot.crossJoin(spark.range(copies - 1).select()).select(*lines.columns)) if copies > 1 else lines
+    repeats = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(max(copies - 1, 1)))).alias("_copy"))
+    feed = lines.unionByName(repeats.select(*lines.columns)) if copies > 1 else lines
     folder = str(tmp_path_factory.mktemp("skewed"))
     feed.write.parquet(os.path.join(folder, "order_lines.parquet"))
     return folder
