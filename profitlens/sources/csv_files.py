@@ -39,9 +39,12 @@ def landed_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return _numbered(reader.text(folder, wholetext=True).withColumn("_file", F.input_file_name()))
 
 
-def load_csv(spark: SparkSession, path: str) -> csv_text.LoadResult:
-    """Parse the landed CSV files under ``path`` into staging rows and quarantined lines."""
-    return csv_text.LoadResult.from_parsed(csv_text.parse_landed_lines(landed_lines(spark, path)))
+def load_csv(
+    spark: SparkSession, path: str, date_format: str = "yyyy-MM-dd", decimal_separator: str = "."
+) -> csv_text.LoadResult:
+    """Parse the landed UTF-8 CSV files under ``path`` into staging rows and quarantined lines."""
+    parsed = csv_text.parse_landed_lines(landed_lines(spark, path), date_format, decimal_separator)
+    return csv_text.LoadResult.from_parsed(parsed)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
