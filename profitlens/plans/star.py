@@ -23,7 +23,6 @@ from profitlens.operators.workspace import materialize
 from profitlens.schema import (
     CUSTOMER_LOCATION,
     DIM_CUSTOMER_COLUMNS,
-    DIM_DATE_COLUMNS,
     DIM_PRODUCT_COLUMNS,
     FACT_COLUMNS,
     FACT_KEY_ORDER,
