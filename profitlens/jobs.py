@@ -49,6 +49,7 @@ def release(spark: SparkSession) -> int:
 
 
 def staging_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 21 staging columns of the folder's order lines."""
     return staging(read_order_lines(spark, data_dir))
 
 
@@ -89,26 +90,32 @@ def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension: one row per customer id and delivery location, densely keyed."""
     return star_for(spark, data_dir).dim_customer
 
 
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension: one row per product id, densely keyed."""
     return star_for(spark, data_dir).dim_product
 
 
 def build_date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day from the first order date to the last ship date; fails without dates."""
     return date_spine(staging_of(spark, data_dir))
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension over every day from the first order to the last shipment."""
     return star_for(spark, data_dir).dim_date
 
 
 def compute_line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staging line with its missing-profit flag, line margin and extreme-loss flag."""
     return line_metrics(staging_of(spark, data_dir))
 
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact: one row per matched order line, densely keyed."""
     return star_for(spark, data_dir).fact_sales
 
 
@@ -116,30 +123,37 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denormalised order lines: each fact line with its calendar, customer and product."""
     return reports.sales_detail(star_for(spark, data_dir))
 
 
 def sales_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: orders, customer locations, sums, margin, mean discount, flag counts."""
     return reports.sales_summary_monthly(star_for(spark, data_dir))
 
 
 def sales_summary_monthly_mom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported month beside the previous reported month: changes and relative change."""
     return reports.sales_summary_monthly_mom(star_for(spark, data_dir))
 
 
 def regional_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, sums and margin per order month and customer region."""
     return reports.regional_sales_monthly(star_for(spark, data_dir))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: orders, quantity, sums, margin, mean discount and loss-making lines."""
     return reports.product_performance(star_for(spark, data_dir))
 
 
 def customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer id, name, segment, region, state and city: orders, sums, margin, last order."""
     return reports.customer_sales(star_for(spark, data_dir))
 
 
 def extreme_loss_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line losing at least the threshold (default -1000.00, inclusive), with its context."""
     return reports.extreme_loss_transactions(star_for(spark, data_dir))
 
 
@@ -147,68 +161,84 @@ def extreme_loss_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled row count per table, repeats included."""
     return quality.table_row_counts(star_for(spark, data_dir).tables())
 
 
 def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first n staging rows by order date, order id and row id, then the other columns."""
     return quality.staging_preview(staging_of(spark, data_dir))
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct non-NULL customer ids in staging."""
     return quality.distinct_customers(staging_of(spark, data_dir))
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging and fact row counts side by side; they differ when lookups drop or double lines."""
     return quality.fact_reconciliation(star_for(spark, data_dir))
 
 
 def missing_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows whose customer id finds no customer row; a NULL id counts as missing."""
     star = star_for(spark, data_dir)
     return quality.missing_customer_keys(star.staging, star.dim_customer)
 
 
 def missing_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows whose product id finds no product row; a NULL id counts as missing."""
     star = star_for(spark, data_dir)
     return quality.missing_product_keys(star.staging, star.dim_product)
 
 
 def profit_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines without a profit value."""
     return quality.profit_null_rows(star_for(spark, data_dir).fact_sales)
 
 
 def sales_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and negative sales counts, and the sales range."""
     return quality.sales_sanity(star_for(spark, data_dir).fact_sales)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the declared constraints, one row per (table, rule, column)."""
     return quality.constraint_violations(star_for(spark, data_dir).tables())
 
 
 def extreme_loss_flag_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines flagged as extreme losses; 0 when none."""
     return quality.extreme_loss_flag_count(star_for(spark, data_dir).fact_sales)
 
 
 def view_smoke(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first n rows of a named reporting view in key order."""
     return quality.view_smoke_of(star_for(spark, data_dir))
 
 
 def multi_location_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids with two or more dimension rows, and their distinct cities and postal codes."""
     return quality.multi_location_customers(star_for(spark, data_dir).dim_customer)
 
 
 def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids delivered with two or more names, with the name the dimension keeps."""
     return quality.product_name_conflicts(staging_of(spark, data_dir))
 
 
 def repeated_staging_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of staging rows equal in all 21 columns with two or more members."""
     return quality.repeated_staging_lines(staging_of(spark, data_dir))
 
 
 def postal_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: lines, and NULL, empty and malformed postal codes (not five ASCII digits)."""
     return quality.postal_code_quality(staging_of(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay per UTC arrival month: arrivals, lines later than ``late_days``, longest delay."""
     return quality.late_arrivals(read_order_lines(spark, data_dir))
 
 
@@ -216,146 +246,182 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales, total profit, margin and distinct orders over all fact lines."""
     return analysis.baseline_metrics(star_for(spark, data_dir))
 
 
 def extreme_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines lose at least the threshold, their summed profit and the absolute loss."""
     return analysis.extreme_loss_summary(star_for(spark, data_dir))
 
 
 def extreme_loss_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extreme-loss profit as a signed fraction of total profit."""
     return analysis.extreme_loss_share(star_for(spark, data_dir))
 
 
 def worst_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n lowest-profit extreme-loss lines, ties broken by line key; order is part of the result."""
     return analysis.worst_transactions(star_for(spark, data_dir))
 
 
 def extreme_loss_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extreme-loss lines and their profit per customer region, worst first."""
     return analysis.extreme_loss_by_region(star_for(spark, data_dir))
 
 
 def extreme_loss_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extreme-loss lines and their profit per category and sub-category, worst first."""
     return analysis.extreme_loss_by_category(star_for(spark, data_dir))
 
 
 def extreme_loss_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extreme-loss lines and their profit per customer segment, worst first."""
     return analysis.extreme_loss_by_segment(star_for(spark, data_dir))
 
 
 def approval_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders with at least one extreme-loss line, in one pass over the fact."""
     return analysis.approval_rule_impact(star_for(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest n months of the month-over-month trend."""
     return analysis.monthly_trend(star_for(spark, data_dir))
 
 
 def profit_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, sums, mean profit per line and margin for each exact discount, NULL first."""
     return analysis.profit_by_discount(star_for(spark, data_dir))
 
 
 def profit_by_discount_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same measures over the five ordered discount bands."""
     return analysis.profit_by_discount_bucket(star_for(spark, data_dir))
 
 
 def region_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional dashboard data: sales, profit and margin per customer region."""
     return analysis.region_profitability(star_for(spark, data_dir))
 
 
 def category_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dashboard data: sales, profit and margin per category and discount band."""
     return analysis.category_profitability(star_for(spark, data_dir))
 
 
 def segment_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, orders, sums, margin and extreme losses per customer segment."""
     return analysis.segment_profitability(star_for(spark, data_dir))
 
 
 def ship_mode_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, sums, margin and extreme losses per shipping mode."""
     return analysis.ship_mode_profitability(star_for(spark, data_dir))
 
 
 def discount_bucket_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount-band profitability per customer region."""
     return analysis.discount_bucket_by_region(star_for(spark, data_dir))
 
 
 def discount_bucket_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount-band profitability per customer segment."""
     return analysis.discount_bucket_by_segment(star_for(spark, data_dir))
 
 
 def quarterly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, sums, quantity and margin per order year and quarter."""
     return analysis.quarterly_summary(star_for(spark, data_dir))
 
 
 def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly orders, customers, sums and margin with the change against the previous reported year."""
     return analysis.yearly_summary(star_for(spark, data_dir))
 
 
 def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, sums and margin per order month and product category."""
     return analysis.category_monthly_sales(star_for(spark, data_dir))
 
 
 def extreme_loss_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extreme-loss lines, their profit and affected orders per order month."""
     return analysis.extreme_loss_monthly(star_for(spark, data_dir))
 
 
 def order_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: first order date, lines, sums, margin and whether any line is an extreme loss."""
     return analysis.order_profitability(star_for(spark, data_dir))
 
 
 def loss_making_orders_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders whose total profit is negative, and those orders' summed profit."""
     return analysis.loss_making_orders_share(star_for(spark, data_dir))
 
 
 def top_loss_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n products with the lowest total profit, ties by product id."""
     return analysis.top_loss_products(star_for(spark, data_dir))
 
 
 def top_customers_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n customers with the highest sales over all their locations."""
     return analysis.top_customers_by_sales(star_for(spark, data_dir))
 
 
 def ship_lag_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to shipment per shipping mode, counting lines shipped before ordered."""
     return analysis.ship_lag_by_mode(star_for(spark, data_dir))
 
 
 def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, sums and margin per weekday of the order date (Sunday = 1)."""
     return analysis.sales_by_weekday(star_for(spark, data_dir))
 
 
 def sales_by_week_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, sums and margin per order year and Sunday-start week."""
     return analysis.sales_by_week_of_year(star_for(spark, data_dir))
 
 
 def month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar months with days but no fact lines: the months the trend report skips."""
     return analysis.month_gaps(star_for(spark, data_dir))
 
 
 def discount_profit_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of discount and line margin per category, plus an 'ALL' row."""
     return analysis.discount_profit_correlation(star_for(spark, data_dir))
 
 
 def loss_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss size and approval-rule impact for each threshold in a list."""
     return analysis.loss_threshold_sweep(star_for(spark, data_dir))
 
 
 def region_category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin matrix of region by category and sub-category, with loss-making lines."""
     return analysis.region_category_margin(star_for(spark, data_dir))
 
 
 def customer_cohort_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by cohort: customers grouped by the month of their first order, over later months."""
     return analysis.customer_cohort_sales(star_for(spark, data_dir))
 
 
 def loss_pareto_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by total loss, with the cumulative share of all losses."""
     return analysis.loss_pareto_products(star_for(spark, data_dir))
 
 
 def discount_band_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, sums and margin per order quarter and discount band."""
     return analysis.discount_band_trend(star_for(spark, data_dir))
 
 
 def state_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geographic drill-down of the regional dashboard: per region and state."""
     return analysis.state_profitability(star_for(spark, data_dir))
 
 
@@ -363,22 +429,27 @@ def state_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customer ids per order month."""
     return approx.approx_customers_by_month(star_for(spark, data_dir))
 
 
 def approx_orders_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct orders and exact sales per order month and region."""
     return approx.approx_orders_by_region_month(star_for(spark, data_dir))
 
 
 def approx_margin_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quartiles and 90th percentile of line margin per category and sub-category."""
     return approx.approx_margin_quantiles_by_category(star_for(spark, data_dir))
 
 
 def approx_sales_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of line sales per region."""
     return approx.approx_sales_quantiles_by_region(star_for(spark, data_dir))
 
 
 def approx_top_loss_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with the most extreme-loss lines, in one pass over the fact."""
     return approx.approx_top_loss_products(star_for(spark, data_dir))
 
 
@@ -386,18 +457,22 @@ def approx_top_loss_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_loss_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score lines ordered after ``train_until_year`` by their chance of becoming an extreme loss."""
     return models.extreme_loss_risk_scores(star_for(spark, data_dir))
 
 
 def discount_margin_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of line margin on discount per category and sub-category."""
     return models.discount_margin_regression(star_for(spark, data_dir))
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster customers by recency, frequency and monetary value of their orders."""
     return models.customer_rfm_segments(star_for(spark, data_dir))
 
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the next ``horizon`` months of sales and profit per region."""
     return models.monthly_sales_forecast(star_for(spark, data_dir))
 
 
@@ -405,26 +480,32 @@ def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_staging_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every landed line available now and return the accumulated staging rows."""
     return feeds.run_staging_ingest(spark, data_dir, new_work_dir(spark, "stream-ingest"))
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running monthly summary of arriving lines; late lines update their own month."""
     return feeds.run_monthly_summary(spark, data_dir, new_work_dir(spark, "stream-monthly"))
 
 
 def stream_regional_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running sales per order month and region of arriving lines."""
     return feeds.run_regional_monthly(spark, data_dir, new_work_dir(spark, "stream-regional"))
 
 
 def stream_extreme_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per distinct arriving line that loses at least 1,000, with its first arrival."""
     return feeds.run_extreme_loss_alerts(spark, data_dir, new_work_dir(spark, "stream-alerts"))
 
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate arriving lines: one row per distinct line with first arrival and delivery count."""
     return feeds.run_dedup_lines(spark, data_dir, new_work_dir(spark, "stream-dedup"))
 
 
 def stream_hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals, late lines and sales per UTC hour of arrival, from the streamed feed."""
     return feeds.run_hourly_ingest_volume(spark, data_dir, new_work_dir(spark, "stream-hourly"))
 
 
