@@ -19,6 +19,7 @@ from profitlens.plans.star import Star, build_star, date_spine, line_metrics, st
 from profitlens.sources import csv_text, imported, warehouse
 from profitlens.sources.order_lines import read_order_lines, read_table
 from profitlens.streaming import feeds
+from profitlens.operators.joins import spread_if_narrow
 from profitlens.operators.workspace import new_work_dir, release_work_dirs
 
 _stars: dict[tuple[str, str], Star] = {}
@@ -35,7 +36,7 @@ def star_for(spark: SparkSession, data_dir: str) -> Star:
     with _lock:
         star = _stars.get(key)
         if star is None:
-            star = build_star(staging(read_order_lines(spark, data_dir)))
+            star = build_star(staging_of(spark, data_dir))
             _stars[key] = star
         return star
 
@@ -49,8 +50,8 @@ def release(spark: SparkSession) -> int:
 
 
 def staging_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 21 staging columns of the folder's order lines."""
-    return staging(read_order_lines(spark, data_dir))
+    """The 21 staging columns of the folder's order lines, spread over the cores if the scan is narrow."""
+    return spread_if_narrow(staging(read_order_lines(spark, data_dir)))
 
 
 # Sources and sinks ------------------------------------------------------------

@@ -35,3 +35,18 @@ def join_dimension(
     """Join ``dim`` to ``left``, broadcasting it only when its counted size allows."""
     right = F.broadcast(dim) if small_enough(dim, dim_rows) else dim
     return left.join(right, on, how)
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan has fewer partitions than that.
+
+    A feed delivered as a few large unsplittable files (one Parquet row
+    group each) scans in a few tasks, and every step before the first
+    shuffle would run at that width. Such an input is redistributed once; an
+    input that already scans in at least as many tasks as there are cores is
+    left alone, so large feeds pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
