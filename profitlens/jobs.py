@@ -59,13 +59,13 @@ def staging_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landed CSV lines into staging rows; rejected lines go to a quarantine table."""
-    parsed = csv_text.parse_landed_lines(read_table(spark, data_dir, "order_lines_csv"))
+    parsed = csv_text.parse_landed_lines(spread_if_narrow(read_table(spark, data_dir, "order_lines_csv")))
     return csv_text.write_load(parsed, new_work_dir(spark, "csv-staging")).staging
 
 
 def load_staging_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform spreadsheet-imported lines to the staging types; unconvertible rows are quarantined."""
-    result = imported.conform_imported(read_table(spark, data_dir, "imported_lines"))
+    result = imported.conform_imported(spread_if_narrow(read_table(spark, data_dir, "imported_lines")))
     target = new_work_dir(spark, "imported-staging")
     return imported.write_load(result, target).staging
 
@@ -240,7 +240,7 @@ def postal_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay per UTC arrival month: arrivals, lines later than ``late_days``, longest delay."""
-    return quality.late_arrivals(read_order_lines(spark, data_dir))
+    return quality.late_arrivals(spread_if_narrow(read_order_lines(spark, data_dir)))
 
 
 # Analyses --------------------------------------------------------------------
