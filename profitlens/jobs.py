@@ -36,7 +36,9 @@ def star_for(spark: SparkSession, data_dir: str) -> Star:
     with _lock:
         star = _stars.get(key)
         if star is None:
-            star = build_star(staging_of(spark, data_dir))
+            # The star build runs joins and sorts over every line, so a narrow
+            # scan is spread first; single-aggregate checks read staging as it is.
+            star = build_star(spread_if_narrow(staging_of(spark, data_dir)))
             _stars[key] = star
         return star
 
@@ -50,8 +52,8 @@ def release(spark: SparkSession) -> int:
 
 
 def staging_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 21 staging columns of the folder's order lines, spread over the cores if the scan is narrow."""
-    return spread_if_narrow(staging(read_order_lines(spark, data_dir)))
+    """The 21 staging columns of the folder's order lines."""
+    return staging(read_order_lines(spark, data_dir))
 
 
 # Sources and sinks ------------------------------------------------------------
@@ -59,13 +61,13 @@ def staging_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landed CSV lines into staging rows; rejected lines go to a quarantine table."""
-    parsed = csv_text.parse_landed_lines(spread_if_narrow(read_table(spark, data_dir, "order_lines_csv")))
+    parsed = csv_text.parse_landed_lines(read_table(spark, data_dir, "order_lines_csv"))
     return csv_text.write_load(parsed, new_work_dir(spark, "csv-staging")).staging
 
 
 def load_staging_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform spreadsheet-imported lines to the staging types; unconvertible rows are quarantined."""
-    result = imported.conform_imported(spread_if_narrow(read_table(spark, data_dir, "imported_lines")))
+    result = imported.conform_imported(read_table(spark, data_dir, "imported_lines"))
     target = new_work_dir(spark, "imported-staging")
     return imported.write_load(result, target).staging
 
@@ -240,7 +242,7 @@ def postal_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay per UTC arrival month: arrivals, lines later than ``late_days``, longest delay."""
-    return quality.late_arrivals(spread_if_narrow(read_order_lines(spark, data_dir)))
+    return quality.late_arrivals(read_order_lines(spark, data_dir))
 
 
 # Analyses --------------------------------------------------------------------
