@@ -180,3 +180,19 @@ def test_rfm_features_match_pandas(spark, sf_dir):
     assert (got.recency_days == expected.recency_days).all()
     assert (got.frequency == expected.frequency).all()
     assert (got.monetary == expected.monetary).all()
+
+
+def test_margin_quantiles_within_rank_error(spark, sf_dir):
+    star = jobs.star_for(spark, sf_dir)
+    d = _detail(spark, sf_dir)
+    d = d[d.margin_pct.notna()]
+    est = approx.approx_margin_quantiles_by_category(star).toPandas()
+    groups = d.groupby(["category", "sub_category"], dropna=False)
+    assert len(est) == groups.ngroups
+    for _, row in est.iterrows():
+        cat = d.category.isna() if row.category is None else d.category == row.category
+        sub = d.sub_category.isna() if row.sub_category is None else d.sub_category == row.sub_category
+        values = list(d[cat & sub].margin_pct)
+        assert row.lines == len(values)
+        for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")):
+            assert _rank_ok(values, row[col], q), (row.category, row.sub_category, col)
