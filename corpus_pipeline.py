@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.llm.byte_pairs import decode_ids, encode_text, read_ranks
+from profitlens.llm.byte_pairs import encode_text, read_ranks
 from profitlens.llm.exact_dedup import without_exact_copies
 from profitlens.llm.mixing import flattened_weights, mix_sources
 from profitlens.llm.near_dedup import without_near_copies
@@ -41,13 +41,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its exact text."""
-    ranks = read_ranks()
-    encoded = docs.select("doc_id", "source", "text", encode_text(ranks, F.col("text")).alias("encoded"))
+    encoded = docs.select("doc_id", "source", "text", encode_text(read_ranks(), F.col("text"), decoded=True).alias("encoded"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select(
         "doc_id", "source", (F.length("encoded.ids") / 4).cast("bigint").alias("n_tokens"),
         F.col("encoded.ids").alias("ids"), F.col("encoded.offsets").alias("offsets"),
-        (decode_ids(ranks, F.col("encoded")) == text).alias("decodes"),
+        (F.col("encoded.decoded") == text).alias("decodes"),
     )
 
 

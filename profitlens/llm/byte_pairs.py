@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Characters that are scanned together, and slices whose tokens are remembered, at most.
-SCAN_CHARS = 1_000_000
-REMEMBERED = 400_000
+SCAN_CHARS = 500_000
+REMEMBERED = 300_000
+#: Rows that a task returns together.
+PART_ROWS = 200
 #: Bytes from which on a slice is merged with a heap.
 LONG_SLICE = 128
 NO_RANK = 1 << 40
@@ -216,12 +218,12 @@ class BytePairs(dict):
             first = last + 1
 
     def offsets(self, ids: bytes) -> bytes:
-        """Where each token ends in the text's bytes, packed as 64-bit integers."""
-        return np.cumsum(self.lengths[np.frombuffer(ids, "<u4")]).astype("<i8").tobytes()
+        """Where each token ends in the text's bytes, packed as 32-bit integers."""
+        return np.cumsum(self.lengths[np.frombuffer(ids, "<u4")]).astype("<u4").tobytes()
 
     def decode(self, ids: bytes, offsets: bytes) -> bytes:
         """The bytes of the tokens, each copied to its place."""
-        tokens, ends = np.frombuffer(ids, "<u4"), np.frombuffer(offsets, "<i8")
+        tokens, ends = np.frombuffer(ids, "<u4"), np.frombuffer(offsets, "<u4").astype(np.int64)
         parts = []
         for i in range(0, len(tokens), SCAN_CHARS):
             some, stop = tokens[i : i + SCAN_CHARS], ends[i : i + SCAN_CHARS]
@@ -243,18 +245,31 @@ def _loaded(rank_lines: bytes) -> BytePairs:
     return BytePairs(rank_lines)
 
 
-def encode_text(rank_lines: bytes, text: Column) -> Column:
-    """A struct of ``ids`` (packed 32-bit) and ``offsets`` (packed 64-bit token ends) of each whole text.
+def _parts(batches: Iterator) -> Iterator:
+    """Batches in parts of a few rows, so that results, larger than texts, leave a task early."""
+    for batch in batches:
+        for i in range(0, len(batch), PART_ROWS):
+            yield batch.iloc[i : i + PART_ROWS]
+
+
+def encode_text(rank_lines: bytes, text: Column, decoded: bool = False) -> Column:
+    """A struct of ``ids`` (packed 32-bit) and ``offsets`` (packed 32-bit token ends) of each whole text.
 
     Special tokens are ordinary text. Null counts as the empty text, which has no ids.
+    With ``decoded``, the bytes that the ids decode to are a third field: one Python
+    worker then does both, and holds the vocabulary once.
     """
 
-    @F.pandas_udf("ids binary, offsets binary")
+    @F.pandas_udf("ids binary, offsets binary" + ", decoded binary" * decoded)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pairs = _loaded(rank_lines)
-        for batch in batches:
-            ids = list(pairs.encode([text or "" for text in batch]))
-            yield pd.DataFrame({"ids": ids, "offsets": [pairs.offsets(x) for x in ids]}, dtype=object)
+        for part in _parts(batches):
+            ids = list(pairs.encode([text or "" for text in part]))
+            offsets = [pairs.offsets(x) for x in ids]
+            columns = {"ids": ids, "offsets": offsets}
+            if decoded:
+                columns["decoded"] = [pairs.decode(i, o) for i, o in zip(ids, offsets)]
+            yield pd.DataFrame(columns, dtype=object)
 
     return encode(text)
 
@@ -265,21 +280,20 @@ def decode_ids(rank_lines: bytes, encoded: Column) -> Column:
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         pairs = _loaded(rank_lines)
-        for batch in batches:
-            yield pd.Series([pairs.decode(i, o) for i, o in zip(batch["ids"], batch["offsets"])], dtype=object)
+        for part in _parts(batches):
+            yield pd.Series([pairs.decode(i, o) for i, o in zip(part["ids"], part["offsets"])], dtype=object)
 
     return decode(encoded)
 
 
 def token_digests(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     """``doc_id``, ``n_tokens`` and digests of the ids and of the text decoded from them, for each row."""
-    encoded = docs.select("doc_id", encode_text(rank_lines, F.col("text")).alias("encoded"))
-    decoded = encoded.withColumn("decoded", decode_ids(rank_lines, F.col("encoded")))
-    return decoded.select(
+    encoded = docs.select("doc_id", encode_text(rank_lines, F.col("text"), decoded=True).alias("encoded"))
+    return encoded.select(
         "doc_id",
         (F.length("encoded.ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("encoded.ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("encoded.decoded", 256).alias("decoded_sha256"),
     )
 
 
