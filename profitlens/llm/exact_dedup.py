@@ -118,7 +118,9 @@ def _later_ranks(contents: DataFrame, content: list[str], label: str) -> DataFra
     distinct = contents.select("bucket", *content).distinct()
     shared = materialize(distinct.groupBy("bucket").count().where("count > 1").select("bucket"), f"{label}-shared")
     if shared.isEmpty():
-        return shared.sparkSession.createDataFrame([], distinct.withColumn("rank", F.lit(1)).schema)
+        # Written as well: Spark then knows that it is small, and need not move the texts to join it.
+        none = distinct.withColumn("rank", F.lit(1)).schema
+        return materialize(shared.sparkSession.createDataFrame([], none), label)
     order = Window.partitionBy("bucket").orderBy(*content)
     ranked = distinct.join(shared, "bucket", "left_semi").withColumn("rank", F.row_number().over(order))
     return materialize(ranked.where("rank > 1"), label)
