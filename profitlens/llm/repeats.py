@@ -2,7 +2,7 @@
 
 Equal strings must meet in one task, but moving every suffix of a corpus costs
 many times its size. So each string of ``LENGTH`` bytes gets a key, the smallest
-hash of the 20-byte strings in it. Neighbours mostly have the same key, and only
+hash of the 16-byte strings in it. Neighbours mostly have the same key, and only
 keys that occur in several documents can hold repeats: just their strings are
 moved, as snippets, sorted by key.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from profitlens.operators.workspace import materialize
 
 LENGTH = 50
-HASHED = 20
+HASHED = 16
 #: Hashes in a string of LENGTH bytes; also the strings in one snippet at most.
 SPAN = LENGTH - HASHED + 1
 WIDTH = LENGTH + SPAN - 1
@@ -45,14 +45,11 @@ def string_keys(data: bytes) -> np.ndarray:
     for i in range(4):
         last, step = hashes[-1], 1 << i
         hashes.append(last[:-step] * _FACTORS[i] + last[step:])
-    n = len(data) - HASHED + 1
-    of_each = hashes[4][:n] * _FACTORS[4] + hashes[2][16 : 16 + n]
-    of_each = (of_each ^ (of_each >> np.uint64(31))) * _FACTORS[0]
-    of_each ^= of_each >> np.uint64(29)
-    least = of_each
-    for i in range(4):  # the smallest of 2, 4, 8 and 16 neighbours, and of 31 as two times 16
+    of_each = (hashes[4] ^ (hashes[4] >> np.uint64(31))) * _FACTORS[4]
+    least = of_each ^ (of_each >> np.uint64(29))
+    for i in range(5):  # the smallest of 2, 4, 8, 16 and 32 neighbours, and of all from two runs of 32
         least = np.minimum(least[: -(1 << i)], least[1 << i :])
-    return np.minimum(least[: -(SPAN - 16)], least[SPAN - 16 :]).view(np.int64)
+    return np.minimum(least[: -(SPAN - 32)], least[SPAN - 32 :]).view(np.int64)
 
 
 def _keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -132,41 +129,71 @@ def maximal_repeats(snippets: list[bytes]) -> Iterator[tuple[int, np.ndarray, np
             open_intervals.append((length, begin))
 
 
-def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences of maximal repeats in snippets that come sorted by key."""
-    waiting: list[pd.DataFrame] = []
+def _by_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Snippets that come sorted by key, in parts that hold all snippets of their keys."""
+    waiting = pd.DataFrame()
     for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) < SORTED_SNIPPETS:
-            continue
-        rows = pd.concat(waiting, ignore_index=True)
-        keys = rows["key"].to_numpy()
-        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        begin = 0
-        for goal in range(SORTED_SNIPPETS, len(rows) + SORTED_SNIPPETS, SORTED_SNIPPETS):
-            cut = int(cuts[max(0, np.searchsorted(cuts, goal, side="right") - 1)]) if len(cuts) else 0
+        waiting = pd.concat([waiting, batch], ignore_index=True) if len(waiting) else batch
+        keys = waiting["key"].to_numpy()
+        cuts, begin = np.flatnonzero(keys[1:] != keys[:-1]) + 1, 0
+        for goal in range(SORTED_SNIPPETS, len(keys), SORTED_SNIPPETS):
+            cut = int(cuts[np.searchsorted(cuts, goal, side="right") - 1]) if len(cuts) else 0
             if cut > begin:
-                yield _found(rows.iloc[begin:cut])
+                yield waiting.iloc[begin:cut]
                 begin = cut
-        waiting = [rows.iloc[begin:]]
-    if waiting:
-        yield _found(pd.concat(waiting, ignore_index=True))
+        waiting = waiting.iloc[begin:]
+    if len(waiting):
+        yield waiting
 
 
-FOUND = "doc_id bigint, text_hash bigint, start bigint, end bigint, first_id bigint"
+OCCURRENCES = "doc_id bigint, text_hash bigint, start bigint, end bigint, first_id bigint"
+COVERED = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 
 
-def _found(rows: pd.DataFrame) -> pd.DataFrame:
-    ids, hashes, starts = (rows[name].to_numpy() for name in ("doc_id", "text_hash", "start"))
-    parts = []
-    for length, owner, place in maximal_repeats(rows["bytes"].tolist()) if len(rows) > 1 else ():
-        docs = ids[owner]
-        first = docs.min()
-        if first < docs.max():
-            start = starts[owner] + place
-            parts.append((docs, hashes[owner], start, start + length, np.full(len(docs), first)))
-    columns = [np.concatenate(column) for column in zip(*parts)] if parts else [np.empty(0, np.int64)] * 5
-    return pd.DataFrame(dict(zip(["doc_id", "text_hash", "start", "end", "first_id"], columns)))
+def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All occurrences of maximal repeats that several documents have."""
+    for rows in _by_keys(batches):
+        ids, hashes, starts = (rows[name].to_numpy() for name in ("doc_id", "text_hash", "start"))
+        parts = [np.empty((5, 0), np.int64)]
+        for length, owner, place in maximal_repeats(rows["bytes"].tolist()):
+            start, first = starts[owner] + place, ids[owner].min()
+            if first < ids[owner].max():
+                parts.append(np.array([ids[owner], hashes[owner], start, start + length, np.full(len(owner), first)]))
+        yield pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["doc_id", "text_hash", "start", "end", "first_id"])
+
+
+def _covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What repeats of a document with a smaller id cover of each snippet."""
+    for rows in _by_keys(batches):
+        ids, snippets = rows["doc_id"].to_numpy(), rows["bytes"].tolist()
+        begins = np.cumsum([0, *(len(snippet) + 1 for snippet in snippets)])  # with a gap behind each snippet
+        begun, ended = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for length, owner, place in maximal_repeats(snippets):
+            docs = ids[owner]
+            later = docs > docs.min()
+            begun.append((begins[owner] + place)[later])
+            ended.append(begun[-1] + length)
+        begun, ended = (np.bincount(np.concatenate(x), minlength=begins[-1] + 1) for x in (begun, ended))
+        inside = np.diff((np.cumsum(begun - ended) > 0).astype(np.int8), prepend=0)
+        start, end = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)
+        which = np.searchsorted(begins, start, side="right") - 1
+        shift = rows["start"].to_numpy()[which] - begins[which]
+        yield pd.DataFrame({"doc_id": ids[which], "text_hash": rows["text_hash"].to_numpy()[which], "start": start + shift, "end": end + shift})
+
+
+def _united(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Each list of spans as the fewest spans that cover the same."""
+    for batch in batches:
+        out = []
+        for spans in batch:
+            united: list[list[int]] = []
+            for start, end in sorted((span["start"], span["end"]) for span in spans):
+                if united and start <= united[-1][1]:
+                    united[-1][1] = max(end, united[-1][1])
+                else:
+                    united.append([start, end])
+            out.append([{"start": start, "end": end} for start, end in united])
+        yield pd.Series(out, dtype=object)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -179,7 +206,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     smaller id are left out: see ``whole_copies``.
     """
     texts = _identified(docs)
-    return _repeats(texts, whole_copies(texts))
+    return _sorted_snippets(texts, whole_copies(texts)).mapInPandas(_occurrences, OCCURRENCES)
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -187,14 +214,14 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
-def _repeats(docs: DataFrame, copies: DataFrame) -> DataFrame:
+def _sorted_snippets(docs: DataFrame, copies: DataFrame) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL")
     keyed = docs.select("doc_id", F.explode(F.pandas_udf(_keys, "array<bigint>")("text")).alias("key"))
     shared = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(_shared, "doc_id bigint, key bigint")
     only_copies = copies.select("doc_id").distinct().join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_anti")
     wanted = materialize(shared, "shared-keys").join(only_copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     snippets = docs.join(wanted, "doc_id").mapInPandas(_snippets, "key bigint, doc_id bigint, text_hash bigint, start int, bytes binary")
-    return snippets.repartition("key").sortWithinPartitions("key").mapInPandas(_occurrences, FOUND)
+    return snippets.repartition("key").sortWithinPartitions("key")
 
 
 def whole_copies(docs: DataFrame) -> DataFrame:
@@ -230,9 +257,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = _identified(docs)
     copies = whole_copies(texts)
-    repeats = _repeats(texts, copies).where("doc_id > first_id").select("doc_id", "text_hash", "start", "end")
+    repeats = _sorted_snippets(texts, copies).mapInPandas(_covered, COVERED)
     copies = copies.select("doc_id", "text_hash", F.lit(0).cast("bigint").alias("start"), F.col("n_bytes").cast("bigint").alias("end"))
-    spans = repeats.unionByName(copies).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeats.unionByName(copies).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = spans.withColumn("spans", F.pandas_udf(_united, "array<struct<start:bigint,end:bigint>>")("spans"))
     cut = F.pandas_udf(_without, "n_removed bigint, n_spans bigint, kept binary")
     joined = texts.join(materialize(spans, "repeated-spans"), ["doc_id", "text_hash"], "left")
     return joined.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), cut("text", "spans").alias("cut")).select("doc_id", "n_bytes", "cut.*")
