@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ HASHED = 16
 #: Hashes in a string of LENGTH bytes; also the strings in one snippet at most.
 SPAN = LENGTH - HASHED + 1
 WIDTH = LENGTH + SPAN - 1
-#: Snippets whose suffixes are sorted together, about.
-SORTED_SNIPPETS = 10_000
+#: Documents with a key from which on its strings are moved one by one, each by its own hash.
+COMMON = 2000
 
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,7 +80,7 @@ def _snippets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs of strings of one key, for the keys that each document shares with others."""
     for batch in batches:
         out = []
-        for doc_id, text_hash, text, wanted in batch.itertuples(index=False):
+        for doc_id, text_hash, text, wanted, common in batch.itertuples(index=False):
             data = (text or "").encode()
             keys = string_keys(data)
             if not len(keys):
@@ -87,9 +88,12 @@ def _snippets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             ends = np.append(starts[1:], len(keys))
             chosen = np.isin(keys[starts], wanted)
-            for start, end in zip(starts[chosen].tolist(), ends[chosen].tolist()):
-                for a in range(start, end, SPAN):
-                    out.append((int(keys[a]), doc_id, text_hash, a, data[a : min(a + SPAN, end) + LENGTH - 1]))
+            single = np.isin(keys[starts], common)[chosen].tolist()
+            for start, end, alone in zip(starts[chosen].tolist(), ends[chosen].tolist(), single):
+                for a in range(start, end, 1 if alone else SPAN):
+                    piece = data[a : a + LENGTH] if alone else data[a : min(a + SPAN, end) + LENGTH - 1]
+                    key = xxhash.xxh3_64_intdigest(piece) - 2**63 if alone else int(keys[a])
+                    out.append((key, doc_id, text_hash, a, piece))
             if len(out) > 20_000:
                 yield pd.DataFrame(out, columns=["key", "doc_id", "text_hash", "start", "bytes"])
                 out = []
@@ -129,56 +133,52 @@ def maximal_repeats(snippets: list[bytes]) -> Iterator[tuple[int, np.ndarray, np
             open_intervals.append((length, begin))
 
 
-def _by_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Snippets that come sorted by key, in parts that hold all snippets of their keys."""
-    waiting = pd.DataFrame()
-    for batch in batches:
-        waiting = pd.concat([waiting, batch], ignore_index=True) if len(waiting) else batch
-        keys = waiting["key"].to_numpy()
-        cuts, begin = np.flatnonzero(keys[1:] != keys[:-1]) + 1, 0
-        for goal in range(SORTED_SNIPPETS, len(keys), SORTED_SNIPPETS):
-            cut = int(cuts[np.searchsorted(cuts, goal, side="right") - 1]) if len(cuts) else 0
-            if cut > begin:
-                yield waiting.iloc[begin:cut]
-                begin = cut
-        waiting = waiting.iloc[begin:]
-    if len(waiting):
-        yield waiting
-
-
 OCCURRENCES = "doc_id bigint, text_hash bigint, start bigint, end bigint, first_id bigint"
 COVERED = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 
 
-def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All occurrences of maximal repeats that several documents have."""
-    for rows in _by_keys(batches):
+def _scanned(batches: Iterator[pd.DataFrame], every: bool) -> Iterator[pd.DataFrame]:
+    """Repeats in snippets that come sorted by key and document, batch by batch.
+
+    Of a key that goes on in the next batch, only snippets with a string that no
+    earlier document has are kept for it: a string of very many documents is
+    held once. With ``every``, all occurrences are returned, else what repeats of
+    documents with smaller ids cover of each snippet.
+    """
+    kept = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if kept is None else pd.concat([kept[kept["key"] == batch["key"].iloc[0]], batch], ignore_index=True)
         ids, hashes, starts = (rows[name].to_numpy() for name in ("doc_id", "text_hash", "start"))
-        parts = [np.empty((5, 0), np.int64)]
-        for length, owner, place in maximal_repeats(rows["bytes"].tolist()):
-            start, first = starts[owner] + place, ids[owner].min()
-            if first < ids[owner].max():
-                parts.append(np.array([ids[owner], hashes[owner], start, start + length, np.full(len(owner), first)]))
-        yield pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["doc_id", "text_hash", "start", "end", "first_id"])
-
-
-def _covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What repeats of a document with a smaller id cover of each snippet."""
-    for rows in _by_keys(batches):
-        ids, snippets = rows["doc_id"].to_numpy(), rows["bytes"].tolist()
+        snippets = rows["bytes"].tolist()
         begins = np.cumsum([0, *(len(snippet) + 1 for snippet in snippets)])  # with a gap behind each snippet
-        begun, ended = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        begun, lengths, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty((5, 0), np.int64)]
         for length, owner, place in maximal_repeats(snippets):
             docs = ids[owner]
             later = docs > docs.min()
-            begun.append((begins[owner] + place)[later])
-            ended.append(begun[-1] + length)
-        begun, ended = (np.bincount(np.concatenate(x), minlength=begins[-1] + 1) for x in (begun, ended))
-        inside = np.diff((np.cumsum(begun - ended) > 0).astype(np.int8), prepend=0)
-        start, end = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)
-        which = np.searchsorted(begins, start, side="right") - 1
-        shift = rows["start"].to_numpy()[which] - begins[which]
-        yield pd.DataFrame({"doc_id": ids[which], "text_hash": rows["text_hash"].to_numpy()[which], "start": start + shift, "end": end + shift})
+            if later.any():
+                begun.append((begins[owner] + place)[later])
+                lengths.append(np.full(len(begun[-1]), length))
+                if every:
+                    start = starts[owner] + place
+                    found.append(np.array([docs, hashes[owner], start, start + length, np.full(len(docs), docs.min())]))
+        begun, lengths = np.concatenate(begun), np.concatenate(lengths)
+
+        def covered(ends: np.ndarray) -> np.ndarray:
+            return np.cumsum(np.bincount(begun, minlength=begins[-1] + 1) - np.bincount(ends, minlength=begins[-1] + 1)) > 0
+
+        if every:
+            yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["doc_id", "text_hash", "start", "end", "first_id"])
+        else:
+            inside = np.diff(covered(begun + lengths).astype(np.int8), prepend=0)
+            start, end = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)
+            which = np.searchsorted(begins, start, side="right") - 1
+            shift = starts[which] - begins[which]
+            yield pd.DataFrame({"doc_id": ids[which], "text_hash": hashes[which], "start": start + shift, "end": end + shift})
+        seen = np.add.reduceat(covered(begun + lengths - LENGTH + 1), begins[:-1], dtype=np.int64)
+        new = seen < np.diff(begins) - LENGTH
+        kept = rows[new & (rows["key"] == rows["key"].iloc[-1]).to_numpy()]
 
 
 def _united(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -206,7 +206,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     smaller id are left out: see ``whole_copies``.
     """
     texts = _identified(docs)
-    return _sorted_snippets(texts, whole_copies(texts)).mapInPandas(_occurrences, OCCURRENCES)
+    return _sorted_snippets(texts, whole_copies(texts)).mapInPandas(lambda rows: _scanned(rows, True), OCCURRENCES)
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -219,9 +219,16 @@ def _sorted_snippets(docs: DataFrame, copies: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.explode(F.pandas_udf(_keys, "array<bigint>")("text")).alias("key"))
     shared = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(_shared, "doc_id bigint, key bigint")
     only_copies = copies.select("doc_id").distinct().join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_anti")
-    wanted = materialize(shared, "shared-keys").join(only_copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    shared = materialize(shared, "shared-keys")
+    common = shared.groupBy("key").count().where(F.col("count") > COMMON).select("key", F.col("key").alias("common"))
+    wanted = (
+        shared.join(only_copies, "doc_id", "left_anti")
+        .join(materialize(common, "common-keys"), "key", "left")
+        .groupBy("doc_id")
+        .agg(F.collect_set("key").alias("keys"), F.collect_set("common").alias("common"))
+    )
     snippets = docs.join(wanted, "doc_id").mapInPandas(_snippets, "key bigint, doc_id bigint, text_hash bigint, start int, bytes binary")
-    return snippets.repartition("key").sortWithinPartitions("key")
+    return snippets.repartition("key").sortWithinPartitions("key", "doc_id")
 
 
 def whole_copies(docs: DataFrame) -> DataFrame:
@@ -257,7 +264,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = _identified(docs)
     copies = whole_copies(texts)
-    repeats = _sorted_snippets(texts, copies).mapInPandas(_covered, COVERED)
+    repeats = _sorted_snippets(texts, copies).mapInPandas(lambda rows: _scanned(rows, False), COVERED)
     copies = copies.select("doc_id", "text_hash", F.lit(0).cast("bigint").alias("start"), F.col("n_bytes").cast("bigint").alias("end"))
     spans = repeats.unionByName(copies).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = spans.withColumn("spans", F.pandas_udf(_united, "array<struct<start:bigint,end:bigint>>")("spans"))
