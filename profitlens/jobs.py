@@ -2,14 +2,13 @@
 
 ``data_dir`` is a folder holding the feeds as Parquet tables named
 ``order_lines``, ``imported_lines`` and ``order_lines_csv``. Jobs over the
-star share one build per session and folder: the dimensions, fact and detail
+star share one build per session and state of the feed: the dimensions, fact and detail
 table are stored once under the session's checkpoint folder and every report
 reads them from there, so report time is scan and aggregate time only.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from profitlens.plans import analysis, approx, models, quality, reports
 from profitlens.plans.star import Star, build_star, date_spine, line_metrics, staging
 from profitlens.sources import csv_text, imported, warehouse
-from profitlens.sources.order_lines import read_order_lines, read_table
+from profitlens.sources.order_lines import read_order_lines, read_table, table_path
+from profitlens.sources.storage import listing
 from profitlens.streaming import feeds
 from profitlens.operators.joins import spread_if_narrow
 from profitlens.operators.workspace import new_work_dir, release_work_dirs
 
-_stars: dict[tuple[str, str], Star] = {}
+_stars: dict[tuple, Star] = {}
 _lock = threading.Lock()
 
 
@@ -31,18 +31,21 @@ def _session_id(spark: SparkSession) -> str:
 
 
 def star_for(spark: SparkSession, data_dir: str) -> Star:
-    """The star built from ``data_dir``'s order lines, built once per session and folder."""
-    key = (_session_id(spark), os.path.abspath(data_dir))
+    """The star built from ``data_dir``'s order lines, built once per session and state of the feed's files."""
+    key = (_session_id(spark), listing(spark, table_path(data_dir, "order_lines")))
     with _lock:
         star = _stars.get(key)
         if star is None:
-            # The star build runs joins and sorts over every line, so a narrow
-            # scan is spread first; single-aggregate checks read staging as it is.
-            star = build_star(spread_if_narrow(staging_of(spark, data_dir)))
-            _stars[key] = star
+            star = _stars[key] = _new_star(spark, data_dir)
         return star
 
 
+def _new_star(spark: SparkSession, data_dir: str) -> Star:
+    # The star build runs joins and sorts over every line, so a narrow
+    # scan is spread first; single-aggregate checks read staging as it is.
+    return build_star(spread_if_narrow(staging_of(spark, data_dir)))
+
+
 def release(spark: SparkSession) -> int:
     """Forget the cached stars of this session and delete the work folders this process made."""
     with _lock:
@@ -73,8 +76,8 @@ def load_staging_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, validate and (only when clean) replace the stored warehouse tables."""
-    star = star_for(spark, data_dir)
+    """Build afresh, validate and (only when clean) replace the stored warehouse tables."""
+    star = _new_star(spark, data_dir)
     return warehouse.refresh_tables(star, new_work_dir(spark, "warehouse")).summary
 
 
