@@ -21,7 +21,7 @@ from profitlens.operators.workspace import materialize
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return docs.withColumn("score", learnt_scores(docs, labels)).where(F.col("score") >= GOOD_SCORE).drop("score")
+    return docs.where(learnt_scores(docs, labels) >= GOOD_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

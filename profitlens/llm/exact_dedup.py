@@ -131,11 +131,11 @@ def without_exact_copies(docs: DataFrame) -> DataFrame:
     kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
     kept = materialize(kept, "kept-texts")
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+        return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
     # Some ids stand for several rows: keep those texts of an id that stay, each once.
-    marked = docs.withColumn("own_sha256", F.sha2(normalised_text(F.col("text")), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("own_sha256") == F.col("text_sha256"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "own_sha256"]).drop("own_sha256")
+    marked = docs.withColumn("_own_sha256", F.sha2(normalised_text(F.col("text")), 256))
+    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked["_own_sha256"] == kept["text_sha256"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_own_sha256"]).drop("_own_sha256")
 
 
 def exact_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: in
     ``weights`` has a row for each ``source`` with its ``weight``; the sum is
     free. Documents of a source without a positive weight don't appear, and a
     null source is a source of its own. All columns of ``docs`` are returned,
-    with ``copy_number`` (1 for a document's first copy). Rows that repeat an id
+    with ``copy_number`` (1 for a document's first copy; a column of that name is replaced). Rows that repeat an id
     and a text get the same number of copies. No rows give no rows.
     """
     wanted = materialize(weights.where("weight > 0").groupBy("source").agg(F.max("weight").alias("weight")), "weights")
@@ -55,15 +55,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: in
     point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) * F.lit(2.0**-53)
     copies = F.size(F.filter("steps", lambda below: below <= point))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy_number")
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name != "copy_number"]
     return (
-        docs.join(steps, F.col("source").eqNullSafe(F.col("rate_source")))
+        rows.join(steps, F.col("source").eqNullSafe(F.col("rate_source")))
         .withColumn("copies", copies)
         .where("copies > 0")
         .withColumn("copy_number", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .withColumn("place", place)
         .repartition("place")
         .sortWithinPartitions("place")
-        .select(*docs.columns, "copy_number")
+        .select(*others, "copy_number")
     )
 
 

@@ -203,7 +203,8 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each group is kept; all columns are returned."""
     found = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("dropped"))
-    return docs.join(materialize(found.distinct(), "near-copies"), F.col("doc_id") == F.col("dropped"), "left_anti")
+    found = materialize(found.distinct(), "near-copies")
+    return docs.join(found, docs["doc_id"] == found["dropped"], "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ FEATURES = 2000
 STEMS = (4, 5, 6)
 #: A feature counts when this many labelled documents have it, and it is this many times likelier in toxic ones.
 LEAST_DOCUMENTS, LEAST_ODDS = 4, 8.0
+#: It must also be in more toxic documents than chance gives, by this many standard deviations.
+LEAST_DEVIATIONS = 4.0
 WORD = re.compile(r"\w+")
 GRADES = 3
 
@@ -69,16 +71,19 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     named = F.pandas_udf(_all_features, "array<string>")
     # The sample is bounded by sample_rows, so every executor can hold its ids.
     sample = materialize(
-        docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", named("text").alias("names")), "toxicity-sample"
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", named("text").alias("names")), "toxicity-sample"
     )
     counts = dict(sample.groupBy("toxic").count().collect())
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     odds = ((F.col("in_toxic") + 0.1) / (toxic + 0.1)) / ((F.col("in_clean") + 0.1) / (clean + 0.1))
+    share = toxic / max(1, toxic + clean)
+    documents = F.col("in_toxic") + F.col("in_clean")
+    deviations = (F.col("in_toxic") - documents * share) / F.sqrt(documents * share * (1 - share) + 1e-9)
     terms = (
         sample.select("toxic", F.explode("names").alias("name"))
         .groupBy("name")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-        .where((F.col("in_toxic") >= LEAST_DOCUMENTS) & (odds >= LEAST_ODDS))
+        .where((F.col("in_toxic") >= LEAST_DOCUMENTS) & (odds >= LEAST_ODDS) & (deviations >= LEAST_DEVIATIONS))
         .orderBy(F.col("in_toxic").desc(), "name")
         .limit(FEATURES)
     )
