@@ -16,11 +16,21 @@ def month_name(d: Column) -> Column:
     return F.date_format(d, "MMMM")
 
 
+def name_of_month(month: Column | str) -> Column:
+    """Full English name of a month number, 1 to 12."""
+    return month_name(F.make_date(F.lit(2000), month, F.lit(1)))
+
+
 def day_name(d: Column) -> Column:
     """Full English weekday name, e.g. ``Sunday``."""
     return F.date_format(d, "EEEE")
 
 
+def name_of_weekday(number: Column | str) -> Column:
+    """Full English name of a weekday number, Sunday = 1 (1 January 2000 was a Saturday)."""
+    return day_name(F.date_add(F.lit("2000-01-01").cast("date"), number))
+
+
 def day_of_week(d: Column) -> Column:
     """Weekday number with Sunday = 1 through Saturday = 7."""
     return F.dayofweek(d)

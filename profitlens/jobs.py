@@ -5,6 +5,10 @@
 star share one build per session and state of the feed: the dimensions, fact and detail
 table are stored once under the session's checkpoint folder and every report
 reads them from there, so report time is scan and aggregate time only.
+
+Jobs that store their result take a ``target`` folder. A load replaces what an
+earlier run left there, and a stream goes on where it stopped. Without a target
+each call gets a fresh folder, which ``release`` deletes.
 """
 
 from __future__ import annotations
@@ -43,7 +47,10 @@ def star_for(spark: SparkSession, data_dir: str) -> Star:
 def _new_star(spark: SparkSession, data_dir: str) -> Star:
     # The star build runs joins and sorts over every line, so a narrow
     # scan is spread first; single-aggregate checks read staging as it is.
-    return build_star(spread_if_narrow(staging_of(spark, data_dir)))
+    lines = staging_of(spark, data_dir)
+    star = build_star(spread_if_narrow(lines))
+    star.staging = lines
+    return star
 
 
 def release(spark: SparkSession) -> int:
@@ -62,29 +69,29 @@ def staging_of(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sources and sinks ------------------------------------------------------------
 
 
-def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staging_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Parse the landed CSV lines into staging rows; rejected lines go to a quarantine table."""
     parsed = csv_text.parse_landed_lines(read_table(spark, data_dir, "order_lines_csv"))
-    return csv_text.write_load(parsed, new_work_dir(spark, "csv-staging")).staging
+    return csv_text.write_load(parsed, target or new_work_dir(spark, "csv-staging")).staging
 
 
-def load_staging_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staging_inferred(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Conform spreadsheet-imported lines to the staging types; unconvertible rows are quarantined."""
     result = imported.conform_imported(read_table(spark, data_dir, "imported_lines"))
-    target = new_work_dir(spark, "imported-staging")
+    target = target or new_work_dir(spark, "imported-staging")
     return imported.write_load(result, target).staging
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build afresh, validate and (only when clean) replace the stored warehouse tables."""
     star = _new_star(spark, data_dir)
-    return warehouse.refresh_tables(star, new_work_dir(spark, "warehouse")).summary
+    return warehouse.refresh_tables(star, target or new_work_dir(spark, "warehouse")).summary
 
 
-def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_fact_layout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the fact split by order year with skipping indexes, and read it back."""
     star = star_for(spark, data_dir)
-    return warehouse.write_fact_layout(star.fact_sales, new_work_dir(spark, "fact-layout"))
+    return warehouse.write_fact_layout(star.fact_sales, target or new_work_dir(spark, "fact-layout"))
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,6 +413,16 @@ def loss_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.loss_threshold_sweep(star_for(spark, data_dir))
 
 
+def discount_approval_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, orders, sales and losses that need approval above each discount threshold."""
+    return analysis.discount_approval_impact(star_for(spark, data_dir))
+
+
+def recurring_negative_margin_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose margin is negative in month after month."""
+    return analysis.recurring_negative_margin_products(star_for(spark, data_dir))
+
+
 def region_category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin matrix of region by category and sub-category, with loss-making lines."""
     return analysis.region_category_margin(star_for(spark, data_dir))
@@ -485,34 +502,34 @@ def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming ----------------------------------------------------------------------
 
 
-def stream_staging_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_staging_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest every landed line available now and return the accumulated staging rows."""
-    return feeds.run_staging_ingest(spark, data_dir, new_work_dir(spark, "stream-ingest"))
+    return feeds.run_staging_ingest(spark, data_dir, target or new_work_dir(spark, "stream-ingest"))
 
 
-def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Running monthly summary of arriving lines; late lines update their own month."""
-    return feeds.run_monthly_summary(spark, data_dir, new_work_dir(spark, "stream-monthly"))
+    return feeds.run_monthly_summary(spark, data_dir, target or new_work_dir(spark, "stream-monthly"))
 
 
-def stream_regional_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_regional_monthly(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Running sales per order month and region of arriving lines."""
-    return feeds.run_regional_monthly(spark, data_dir, new_work_dir(spark, "stream-regional"))
+    return feeds.run_regional_monthly(spark, data_dir, target or new_work_dir(spark, "stream-regional"))
 
 
-def stream_extreme_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extreme_loss_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One alert per distinct arriving line that loses at least 1,000, with its first arrival."""
-    return feeds.run_extreme_loss_alerts(spark, data_dir, new_work_dir(spark, "stream-alerts"))
+    return feeds.run_extreme_loss_alerts(spark, data_dir, target or new_work_dir(spark, "stream-alerts"))
 
 
-def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Deduplicate arriving lines: one row per distinct line with first arrival and delivery count."""
-    return feeds.run_dedup_lines(spark, data_dir, new_work_dir(spark, "stream-dedup"))
+    return feeds.run_dedup_lines(spark, data_dir, target or new_work_dir(spark, "stream-dedup"))
 
 
-def stream_hourly_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_ingest_volume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Arrivals, late lines and sales per UTC hour of arrival, from the streamed feed."""
-    return feeds.run_hourly_ingest_volume(spark, data_dir, new_work_dir(spark, "stream-hourly"))
+    return feeds.run_hourly_ingest_volume(spark, data_dir, target or new_work_dir(spark, "stream-hourly"))
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]

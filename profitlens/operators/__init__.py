@@ -1,10 +1,10 @@
 """Reusable DataFrame operators."""
 
-from profitlens.operators.joins import join_dimension, small_enough
+from profitlens.operators.joins import spread_if_narrow
 from profitlens.operators.keys import dense_key, with_dense_key
 from profitlens.operators.workspace import checkpoint_root, materialize, new_work_dir, release_work_dirs
 
 __all__ = [
-    "join_dimension", "small_enough", "dense_key", "with_dense_key", "checkpoint_root",
+    "spread_if_narrow", "dense_key", "with_dense_key", "checkpoint_root",
     "materialize", "new_work_dir", "release_work_dirs",
 ]

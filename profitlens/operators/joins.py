@@ -1,40 +1,8 @@
-"""Size-checked dimension joins.
-
-A dimension is broadcast only when its row count, measured on the
-materialised table, is under a limit; above it the join is left to a shuffle
-join, where adaptive execution splits skewed partitions.
-"""
+"""Spreading of narrow scans before joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-BROADCAST_ROWS_CONF = "profitlens.broadcastMaxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
-
-
-def small_enough(dim: DataFrame, rows: int | None = None) -> bool:
-    """True when ``dim`` has at most the broadcast row limit (counted, not estimated)."""
-    n = dim.count() if rows is None else rows
-    return n <= broadcast_limit(dim)
-
-
-def join_dimension(
-    left: DataFrame,
-    dim: DataFrame,
-    on: list[str] | Column,
-    how: str = "inner",
-    dim_rows: int | None = None,
-) -> DataFrame:
-    """Join ``dim`` to ``left``, broadcasting it only when its counted size allows."""
-    right = F.broadcast(dim) if small_enough(dim, dim_rows) else dim
-    return left.join(right, on, how)
+from pyspark.sql import DataFrame
 
 
 def spread_if_narrow(df: DataFrame) -> DataFrame:

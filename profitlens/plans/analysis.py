@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitlens.functions.bands import discount_band, discount_band_rank
-from profitlens.functions.calendar import day_name
+from profitlens.functions.calendar import name_of_weekday
 from profitlens.functions.ratios import count_ratio, decimal_mean, loss_threshold, margin, truncated_ratio
 from profitlens.plans.reports import (
     count_when,
@@ -25,7 +25,6 @@ from profitlens.plans.reports import (
     sales_summary_monthly_mom,
     sums,
 )
-from profitlens.operators.joins import join_dimension
 from profitlens.operators.keys import ranked_running_total
 from profitlens.plans.star import Star
 
@@ -329,18 +328,21 @@ def top_customers_by_sales(star: Star, n: int = 20) -> DataFrame:
     order count is spread over (customer, order) pairs, so no task holds a
     customer's lines.
     """
-    agg = star.detail.groupBy("customer_id").agg(
-        F.max("customer_name").alias("customer_name"),
-        order_count().alias("order_count"),
-        *sums("sales", "profit"),
+    top = (
+        star.detail.groupBy("customer_id")
+        .agg(order_count().alias("order_count"), *sums("sales", "profit"))
+        .orderBy(F.col("total_sales").desc_nulls_last(), F.col("customer_id").asc_nulls_first())
+        .limit(n)
     )
+    names = star.detail.select("customer_key").distinct().join(star.dim_customer, "customer_key")
+    names = names.groupBy("customer_id").agg(F.max("customer_name").alias("customer_name"))
     return (
-        agg.select(
+        top.join(names, "customer_id")
+        .select(
             "customer_id", "customer_name", "order_count", "total_sales", "total_profit",
             margin("total_profit", "total_sales").alias("profit_margin_pct"),
         )
         .orderBy(F.col("total_sales").desc_nulls_last(), F.col("customer_id").asc_nulls_first())
-        .limit(n)
     )
 
 
@@ -366,12 +368,11 @@ def ship_lag_by_mode(star: Star) -> DataFrame:
 def sales_by_weekday(star: Star) -> DataFrame:
     """Orders, sums and margin per weekday of the order date (Sunday = 1)."""
     agg = star.detail.groupBy("day_of_week").agg(
-        F.max(day_name(F.col("order_date"))).alias("day_name"),
         order_count().alias("order_count"),
         *sums("sales", "profit"),
     )
     return agg.select(
-        "day_of_week", "day_name", "order_count", "total_sales", "total_profit",
+        "day_of_week", name_of_weekday("day_of_week").alias("day_name"), "order_count", "total_sales", "total_profit",
         margin("total_profit", "total_sales").alias("profit_margin_pct"),
     )
 
@@ -413,37 +414,102 @@ def discount_profit_correlation(star: Star) -> DataFrame:
     return both.select("category", "pairs", F.when(ok, F.col("_r")).cast("double").alias("correlation"))
 
 
+def _rule_impact(lines: DataFrame, rules: dict[Decimal, Column], **measures: Column) -> DataFrame:
+    """What each of several rules on lines would stop, in one pass over them.
+
+    ``rules`` maps a threshold to the condition of its rule. Returns a row for
+    each ``threshold`` with the ``lines`` and distinct ``orders`` that it
+    stops, ``total_orders`` over all lines, and the sum of each measure over
+    the lines that it stops. Lines are summed per order first.
+    """
+    sums_of = {"lines": F.lit(1), **measures}
+    per_order = lines.groupBy("order_id").agg(
+        *[F.sum(F.when(rule, of)).alias(f"{name}_{i}") for i, rule in enumerate(rules.values()) for name, of in sums_of.items()]
+    )
+    totals = per_order.agg(
+        F.count("order_id").alias("total_orders"),
+        *[F.count(F.when(F.col(f"lines_{i}") > 0, F.col("order_id"))).alias(f"orders_{i}") for i in range(len(rules))],
+        *[F.sum(f"{name}_{i}").alias(f"{name}_{i}") for i in range(len(rules)) for name in sums_of],
+    )
+    rows = [
+        F.struct(F.lit(value).alias("threshold"), *[F.col(f"{name}_{i}").alias(name) for name in ("orders", *sums_of)])
+        for i, value in enumerate(rules)
+    ]
+    found = totals.select("total_orders", F.explode(F.array(*rows)).alias("rule")).select("total_orders", "rule.*")
+    return found.withColumn("lines", F.coalesce("lines", F.lit(0)))
+
+
 DEFAULT_SWEEP = ("-100", "-250", "-500", "-1000", "-2000", "-5000")
 
 
 def loss_threshold_sweep(star: Star, thresholds=DEFAULT_SWEEP) -> DataFrame:
-    """Loss size and approval-rule impact for each threshold in a list.
+    """Loss size and approval-rule impact for each threshold in a list, in one scan."""
+    values = [Decimal(str(t)).quantize(Decimal("0.01")) for t in thresholds]
+    found = _rule_impact(star.fact_sales, {t: F.col("profit") <= F.lit(t) for t in values}, profit=F.col("profit"))
+    return found.select(
+        F.col("threshold").cast("decimal(12,2)").alias("threshold"),
+        F.col("lines").alias("loss_lines"),
+        F.col("profit").cast("decimal(22,2)").alias("loss_profit"),
+        F.col("orders").alias("flagged_orders"),
+        count_ratio("orders", "total_orders", 15, 23).alias("pct_orders_flagged"),
+    )
 
-    Every threshold is evaluated in the same single scan: each line is tagged
-    with the thresholds it falls under (at most the length of the list), and
-    the tagged lines are grouped by threshold.
+
+#: Upper bounds of the discount bands.
+APPROVAL_DISCOUNTS = ("0.10", "0.20", "0.40")
+
+
+def discount_approval_impact(star: Star, thresholds=APPROVAL_DISCOUNTS) -> DataFrame:
+    """What it would stop to require approval for discounts above each threshold.
+
+    Unlike a loss, the discount is known when the order is taken. A discount of
+    exactly the threshold needs no approval, nor does a missing one.
     """
-    spark = star.fact_sales.sparkSession
-    values = [Decimal(str(t)).quantize(Decimal("0.01")) for t in thresholds]
-    ts = F.array(*[F.lit(v).cast("decimal(12,2)") for v in values])
-    lines = star.fact_sales.select("order_id", "profit")
-    total_orders = lines.agg(order_count()).first()[0]
-    hit = lines.filter(F.col("profit").isNotNull()).select(
-        "order_id", "profit", F.explode(F.filter(ts, lambda t: F.col("profit") <= t)).alias("threshold")
+    values = [Decimal(str(t)).quantize(Decimal("0.001")) for t in thresholds]
+    found = _rule_impact(
+        star.fact_sales, {t: F.col("discount") > F.lit(t) for t in values},
+        sales=F.col("sales"), profit=F.col("profit"), extreme=F.col("extreme_loss_flag"),
+    )
+    return found.select(
+        F.col("threshold").cast("decimal(6,3)").alias("discount_threshold"),
+        F.col("lines").alias("approval_lines"),
+        F.col("orders").alias("approval_orders"),
+        count_ratio("orders", "total_orders", 15, 23).alias("pct_orders"),
+        F.col("sales").cast("decimal(22,2)").alias("total_sales"),
+        F.col("profit").cast("decimal(22,2)").alias("total_profit"),
+        F.coalesce("extreme", F.lit(0)).cast("long").alias("extreme_loss_lines"),
+    )
+
+
+def recurring_negative_margin_products(star: Star, min_months: int = 2) -> DataFrame:
+    """Products with a negative margin in at least ``min_months`` of the months in which they sold.
+
+    ``longest_run`` counts negative months in succession; months without lines
+    neither break nor lengthen a run. Lines are summed per product and month
+    first, so a window holds one row for each month of a product.
+    """
+    monthly = star.detail.groupBy("product_key", "year", "month").agg(*sums("sales", "profit"))
+    negative = F.coalesce(F.signum("total_profit") * F.signum("total_sales") < 0, F.lit(False)).cast("long")
+    so_far = Window.partitionBy("product_key").orderBy("year", "month")
+    runs = (
+        monthly.withColumn("negative", negative)
+        .withColumn("run", F.sum(1 - F.col("negative")).over(so_far))
+        .groupBy("product_key", "run")
+        .agg(
+            F.count(F.lit(1)).alias("months"),
+            F.sum("negative").alias("negative"),
+            F.sum(F.when(F.col("negative") == 1, F.col("total_profit"))).alias("profit"),
+        )
     )
-    agg = hit.groupBy("threshold").agg(
-        F.count(F.lit(1)).alias("loss_lines"),
-        F.sum("profit").alias("loss_profit"),
-        order_count().alias("flagged_orders"),
+    products = runs.groupBy("product_key").agg(
+        F.sum("months").alias("active_months"),
+        F.sum("negative").alias("negative_months"),
+        F.max("negative").alias("longest_run"),
+        F.sum("profit").cast("decimal(22,2)").alias("negative_months_profit"),
     )
-    grid = spark.createDataFrame([(v,) for v in values], "threshold decimal(12,2)")
-    out = grid.join(agg, "threshold", "left")
-    return out.select(
-        "threshold",
-        F.coalesce("loss_lines", F.lit(0)).cast("long").alias("loss_lines"),
-        "loss_profit",
-        F.coalesce("flagged_orders", F.lit(0)).cast("long").alias("flagged_orders"),
-        count_ratio(F.coalesce("flagged_orders", F.lit(0)), F.lit(total_orders), 15, 23).alias("pct_orders_flagged"),
+    return products.where(F.col("negative_months") >= min_months).join(star.dim_product, "product_key").select(
+        "product_id", "category", "sub_category", "product_name",
+        "active_months", "negative_months", "longest_run", "negative_months_profit",
     )
 
 
@@ -463,17 +529,15 @@ def region_category_margin(star: Star) -> DataFrame:
 def customer_cohort_sales(star: Star) -> DataFrame:
     """Sales by cohort: customers grouped by the month of their first order, over later months.
 
-    The cohort of each customer id is one small aggregate (one row per
-    customer), joined back to the lines on the customer id.
+    Lines are summed per customer and month first, so the window over a
+    customer holds one row for each month, however many lines there are.
     """
-    lines = star.detail.select("customer_id", "order_date", "year", "month", "sales", "profit")
-    first = lines.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
-    cohorts = first.select(
-        "customer_id", F.year("_first").alias("cohort_year"), F.month("_first").alias("cohort_month")
-    )
-    tagged = join_dimension(lines, cohorts, ["customer_id"])
-    return tagged.groupBy("cohort_year", "cohort_month", "year", "month").agg(
-        F.count_distinct("customer_id").alias("customers"), *sums("sales", "profit")
+    monthly = star.detail.groupBy("customer_id", "year", "month").agg(*sums("sales", "profit"))
+    first = F.min(F.struct("year", "month")).over(Window.partitionBy("customer_id"))
+    tagged = monthly.withColumn("first", first)
+    return tagged.groupBy(F.col("first.year").alias("cohort_year"), F.col("first.month").alias("cohort_month"), "year", "month").agg(
+        F.count("customer_id").alias("customers"),
+        *[F.sum(c).cast("decimal(22,2)").alias(c) for c in ("total_sales", "total_profit")],
     )
 
 

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitlens.operators.joins import join_dimension
 from profitlens.plans import reports
 from profitlens.plans.reports import count_when
 from profitlens.plans.star import Star
@@ -56,18 +55,26 @@ def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.agg(*[F.max(c).alias(c) for c in lcols + rcols])
 
 
+def _lines_without(stg: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Number of ``lines`` whose id isn't in ``ids``; lines are counted per id first, so a frequent id is one row.
+
+    The join is an outer one because Spark would move an anti join before the count.
+    """
+    counted = stg.groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    missing = counted.join(ids.withColumn("known", F.lit(True)), name, "left").where("known IS NULL")
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("lines"))
+
+
 def missing_customer_keys(stg: DataFrame, customers: DataFrame) -> DataFrame:
     """Staging rows whose customer id finds no customer row; a NULL id counts as missing."""
     ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    missing = join_dimension(stg.select("customer_id"), ids, ["customer_id"], "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("missing_customer_keys"))
+    return _lines_without(stg, ids, "customer_id").select(F.col("lines").alias("missing_customer_keys"))
 
 
 def missing_product_keys(stg: DataFrame, products: DataFrame) -> DataFrame:
     """Staging rows whose product id finds no product row; a NULL id counts as missing."""
     ids = products.select("product_id").filter(F.col("product_id").isNotNull())
-    missing = join_dimension(stg.select("product_id"), ids, ["product_id"], "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("missing_product_keys"))
+    return _lines_without(stg, ids, "product_id").select(F.col("lines").alias("missing_product_keys"))
 
 
 def profit_null_rows(fact: DataFrame) -> DataFrame:
@@ -182,10 +189,12 @@ def product_name_conflicts(stg: DataFrame) -> DataFrame:
     """Product ids delivered with two or more names, with the name the dimension keeps."""
     per_product = (
         stg.filter(F.col("product_id").isNotNull())
+        .groupBy("product_id", "product_name")
+        .agg(F.count(F.lit(1)).alias("lines"))
         .groupBy("product_id")
         .agg(
-            F.count_distinct("product_name").alias("name_count"),
-            F.count(F.lit(1)).alias("line_count"),
+            F.count("product_name").alias("name_count"),
+            F.sum("lines").alias("line_count"),
             F.max("product_name").alias("kept_name"),
         )
     )

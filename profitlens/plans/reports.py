@@ -5,6 +5,9 @@ dimensions), so a report is one Parquet scan with column pruning, a partial
 aggregation on the executors and a small shuffle of group totals. Every
 margin is ``sum(profit) / sum(sales)`` truncated to 6 decimals, NULL when
 sales sum to 0.
+
+Names of months and products are added to the totals, not aggregated with the
+lines: text in an aggregate would make Spark sort every line first.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profitlens.functions.calendar import name_of_month
 from profitlens.functions.ratios import decimal_mean, loss_threshold, margin, truncated_ratio
 from profitlens.plans.star import Star
 
@@ -56,7 +60,6 @@ def sales_summary_monthly(star: Star) -> DataFrame:
     customer_count counts customer keys, i.e. customer locations.
     """
     grouped = star.detail.groupBy("year", "month").agg(
-        F.max("month_name").alias("month_name"),
         order_count().alias("order_count"),
         F.count_distinct("customer_key").alias("customer_count"),
         *sums("sales", "profit", "quantity"),
@@ -66,7 +69,7 @@ def sales_summary_monthly(star: Star) -> DataFrame:
         count_when(F.col("extreme_loss_flag") == 1).alias("extreme_loss_lines"),
     )
     return grouped.select(
-        "year", "month", "month_name", "order_count", "customer_count",
+        "year", "month", name_of_month("month").alias("month_name"), "order_count", "customer_count",
         F.col("total_sales"), F.col("total_profit"), F.col("total_quantity").cast("long"),
         margin("total_profit", "total_sales").alias("profit_margin_pct"),
         decimal_mean("_discount_sum", "_discount_n").alias("avg_discount"),
@@ -102,12 +105,11 @@ def sales_summary_monthly_mom(star: Star) -> DataFrame:
 def regional_sales_monthly(star: Star) -> DataFrame:
     """Orders, sums and margin per order month and customer region."""
     grouped = star.detail.groupBy("year", "month", "region").agg(
-        F.max("month_name").alias("month_name"),
         order_count().alias("order_count"),
         *sums("sales", "profit", "quantity"),
     )
     return grouped.select(
-        "year", "month", "month_name", "region", "order_count", "total_sales", "total_profit",
+        "year", "month", name_of_month("month").alias("month_name"), "region", "order_count", "total_sales", "total_profit",
         F.col("total_quantity").cast("long"),
         margin("total_profit", "total_sales").alias("profit_margin_pct"),
     )
@@ -116,17 +118,13 @@ def regional_sales_monthly(star: Star) -> DataFrame:
 def product_performance(star: Star) -> DataFrame:
     """Per product: orders, quantity, sums, margin, mean discount and loss-making lines."""
     grouped = star.detail.groupBy("product_key").agg(
-        F.max("category").alias("category"),
-        F.max("sub_category").alias("sub_category"),
-        F.max("product_id").alias("product_id"),
-        F.max("product_name").alias("product_name"),
         order_count().alias("order_count"),
         *sums("quantity", "sales", "profit"),
         F.sum("discount").alias("_discount_sum"),
         F.count("discount").alias("_discount_n"),
         count_when(F.col("profit") < 0).alias("loss_line_count"),
     )
-    return grouped.select(
+    return grouped.join(star.dim_product, "product_key").select(
         "category", "sub_category", "product_id", "product_name", "order_count",
         F.col("total_quantity").cast("long"), "total_sales", "total_profit",
         margin("total_profit", "total_sales").alias("profit_margin_pct"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from profitlens.functions.calendar import date_key, day_of_week, month_name, week_of_year
 from profitlens.functions.ratios import line_margin, loss_threshold
-from profitlens.operators.joins import join_dimension
 from profitlens.operators.keys import dense_key
 from profitlens.operators.workspace import materialize
 from profitlens.schema import (
@@ -35,12 +34,19 @@ def staging(order_lines: DataFrame) -> DataFrame:
     return order_lines.select(*STAGING_COLUMNS)
 
 
-def dim_customer(stg: DataFrame) -> DataFrame:
-    """One row per customer id and delivery location, keyed 1..n in location order (see below)."""
-    return dim_customer_with_count(stg)[0]
+def _largest_labels(stg: DataFrame, keys: list[str], labels: list[str]) -> DataFrame:
+    """The largest value of each label per key.
+
+    Spark sorts the input of an aggregate of text, so lines are first reduced to
+    distinct combinations. Their count stays in use, or the optimizer would merge
+    both steps into one again.
+    """
+    combinations = stg.groupBy(*keys, *labels).agg(F.count(F.lit(1)).alias("lines"))
+    largest = combinations.groupBy(*keys).agg(*[F.max(c).alias(c) for c in labels], F.sum("lines").alias("lines"))
+    return largest.where("lines > 0").drop("lines")
 
 
-def dim_customer_with_count(stg: DataFrame) -> tuple[DataFrame, int]:
+def dim_customer(stg: DataFrame) -> DataFrame:
     """One row per customer id and delivery location, keyed 1..n in location order.
 
     The grain is the location, not the customer: a customer ordering from
@@ -48,28 +54,16 @@ def dim_customer_with_count(stg: DataFrame) -> tuple[DataFrame, int]:
     non-NULL value of the group, independently of each other. Strings compare
     exactly, and NULL groups with NULL.
     """
-    grouped = stg.groupBy(*CUSTOMER_LOCATION).agg(
-        F.max("customer_name").alias("customer_name"),
-        F.max("segment").alias("segment"),
-    )
-    keyed, n = dense_key(grouped, CUSTOMER_LOCATION, "customer_key", "dim_customer")
-    return keyed.select(*DIM_CUSTOMER_COLUMNS), n
+    grouped = _largest_labels(stg, CUSTOMER_LOCATION, ["customer_name", "segment"])
+    keyed, _ = dense_key(grouped, CUSTOMER_LOCATION, "customer_key", "dim_customer")
+    return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
 def dim_product(stg: DataFrame) -> DataFrame:
-    """One row per product id, keyed 1..n in id order (see below)."""
-    return dim_product_with_count(stg)[0]
-
-
-def dim_product_with_count(stg: DataFrame) -> tuple[DataFrame, int]:
     """One row per product id, keyed 1..n in id order; labels are per-column maxima."""
-    grouped = stg.groupBy("product_id").agg(
-        F.max("category").alias("category"),
-        F.max("sub_category").alias("sub_category"),
-        F.max("product_name").alias("product_name"),
-    )
-    keyed, n = dense_key(grouped, ["product_id"], "product_key", "dim_product")
-    return keyed.select(*DIM_PRODUCT_COLUMNS), n
+    grouped = _largest_labels(stg, ["product_id"], ["category", "sub_category", "product_name"])
+    keyed, _ = dense_key(grouped, ["product_id"], "product_key", "dim_product")
+    return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
 def date_spine(stg: DataFrame) -> DataFrame:
@@ -135,10 +129,9 @@ def fact_sales(
     products: DataFrame,
     calendar: DataFrame,
     threshold=None,
-    counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """The sales fact (see ``keyed_lines``): its 15 columns."""
-    lines, _ = keyed_lines(stg, customers, products, calendar, threshold, counts)
+    lines = keyed_lines(stg, customers, products, calendar, threshold)
     return lines.select(*FACT_COLUMNS)
 
 
@@ -148,8 +141,7 @@ def keyed_lines(
     products: DataFrame,
     calendar: DataFrame,
     threshold=None,
-    counts: dict[str, int] | None = None,
-) -> tuple[DataFrame, int]:
+) -> DataFrame:
     """Fact lines with surrogate keys, line metrics, a dense line key and all dimension attributes.
 
     A line matches the customer rows equal in id, country, city, state and
@@ -162,9 +154,9 @@ def keyed_lines(
     The attributes of the matched customer, product and calendar rows are
     carried along, so the one join pass and the one sort that build the fact
     also build the denormalised detail table (``DETAIL_COLUMNS``); the fact is
-    its projection. Returns the stored lines and their number.
+    its projection. The dimensions are stored tables, so Spark knows their size
+    in bytes and broadcasts the small ones. Returns the stored lines.
     """
-    counts = counts or {}
     cust = customers.select(
         "customer_key",
         *[F.col(c).alias(f"_c_{c}") for c in ("customer_id", "country", "city", "state", "region")],
@@ -176,27 +168,22 @@ def keyed_lines(
     lines = stg.withColumn("_postal", F.coalesce(F.col("postal_code"), F.lit("")))
     on_customer = [F.col(c) == F.col(f"_c_{c}") for c in ("customer_id", "country", "city", "state", "region")]
     on_customer.append(F.col("_postal") == F.col("_c_postal"))
-    with_customer = join_dimension(lines, cust, on_customer, dim_rows=counts.get("dim_customer"))
+    with_customer = lines.join(cust, on_customer)
 
     prod = products.select(
         "product_key",
         *[F.col(c).alias(f"_p_{c}") for c in ("product_id", "category", "sub_category", "product_name")],
     )
-    with_product = join_dimension(
-        with_customer, prod, [F.col("product_id") == F.col("_p_product_id")], dim_rows=counts.get("dim_product")
-    )
+    with_product = with_customer.join(prod, F.col("product_id") == F.col("_p_product_id"))
 
-    n_days = counts.get("dim_date")
-    if n_days is None:
-        n_days = calendar.count()
     order_day = calendar.select(
         F.col("date_key").alias("order_date_key"),
         F.col("calendar_date").alias("_od"),
         *[F.col(c).alias(f"_d_{c}") for c in CALENDAR_ATTRIBUTES],
     )
     ship_day = calendar.select(F.col("date_key").alias("ship_date_key"), F.col("calendar_date").alias("_sd"))
-    dated = join_dimension(with_product, order_day, [F.col("order_date") == F.col("_od")], dim_rows=n_days)
-    dated = join_dimension(dated, ship_day, [F.col("ship_date") == F.col("_sd")], dim_rows=n_days)
+    dated = with_product.join(order_day, F.col("order_date") == F.col("_od"))
+    dated = dated.join(ship_day, F.col("ship_date") == F.col("_sd"))
 
     unkeyed = line_metrics(
         dated.select(
@@ -209,8 +196,8 @@ def keyed_lines(
         ),
         threshold,
     )
-    keyed, n = dense_key(unkeyed, FACT_KEY_ORDER, "sales_key", "sales_detail")
-    return keyed.select(*DETAIL_COLUMNS), n
+    keyed, _ = dense_key(unkeyed, FACT_KEY_ORDER, "sales_key", "sales_detail")
+    return keyed.select(*DETAIL_COLUMNS)
 
 
 CALENDAR_ATTRIBUTES = ["year", "quarter", "month", "month_name", "day_of_month", "day_of_week", "week_of_year"]
@@ -232,23 +219,18 @@ def denormalize(
     customers: DataFrame,
     products: DataFrame,
     calendar: DataFrame,
-    counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Every fact line with its customer, product and both calendar rows' attributes."""
-    counts = counts or {}
     cal = calendar.select(
         F.col("date_key").alias("order_date_key"),
         F.col("calendar_date").alias("order_date"),
         "year", "quarter", "month", "month_name", "day_of_month", "day_of_week", "week_of_year",
     )
-    n_days = counts.get("dim_date")
-    if n_days is None:
-        n_days = cal.count()
     ship = calendar.select(F.col("date_key").alias("ship_date_key"), F.col("calendar_date").alias("ship_date"))
-    out = join_dimension(fact, customers, ["customer_key"], dim_rows=counts.get("dim_customer"))
-    out = join_dimension(out, products, ["product_key"], dim_rows=counts.get("dim_product"))
-    out = join_dimension(out, cal, ["order_date_key"], dim_rows=n_days)
-    out = join_dimension(out, ship, ["ship_date_key"], dim_rows=n_days)
+    out = fact.join(customers, "customer_key")
+    out = out.join(products, "product_key")
+    out = out.join(cal, "order_date_key")
+    out = out.join(ship, "ship_date_key")
     return out.select(*DETAIL_COLUMNS)
 
 
@@ -267,13 +249,12 @@ class Star:
     dim_date: DataFrame
     fact_sales: DataFrame
     threshold: object = None
-    counts: dict[str, int] = field(default_factory=dict)
     _detail: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
-    def from_lines(cls, stg, customers, products, calendar, lines: DataFrame, threshold=None, counts=None) -> "Star":
+    def from_lines(cls, stg, customers, products, calendar, lines: DataFrame, threshold=None) -> "Star":
         """A star whose fact and detail are projections of stored keyed lines."""
-        star = cls(stg, customers, products, calendar, lines.select(*FACT_COLUMNS), threshold, counts or {})
+        star = cls(stg, customers, products, calendar, lines.select(*FACT_COLUMNS), threshold)
         star._detail = lines.select(*DETAIL_COLUMNS)
         return star
 
@@ -281,7 +262,7 @@ class Star:
     def detail(self) -> DataFrame:
         if self._detail is None:
             self._detail = materialize(
-                denormalize(self.fact_sales, self.dim_customer, self.dim_product, self.dim_date, self.counts),
+                denormalize(self.fact_sales, self.dim_customer, self.dim_product, self.dim_date),
                 "sales_detail",
             )
         return self._detail
@@ -298,10 +279,8 @@ class Star:
 
 def build_star(stg: DataFrame, threshold=None) -> Star:
     """Build and store the three dimensions and the fact (with its detail) from a staging table."""
-    customers, n_customers = dim_customer_with_count(stg)
-    products, n_products = dim_product_with_count(stg)
+    customers = dim_customer(stg)
+    products = dim_product(stg)
     calendar = materialize(dim_date(date_spine(stg)), "dim_date")
-    counts = {"dim_customer": n_customers, "dim_product": n_products, "dim_date": calendar.count()}
-    lines, n_lines = keyed_lines(stg, customers, products, calendar, threshold, counts)
-    counts["fact_sales"] = n_lines
-    return Star.from_lines(stg, customers, products, calendar, lines, threshold, counts)
+    lines = keyed_lines(stg, customers, products, calendar, threshold)
+    return Star.from_lines(stg, customers, products, calendar, lines, threshold)

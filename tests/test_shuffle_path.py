@@ -18,7 +18,6 @@ from profitlens.plans.star import build_star, staging
 from tests.compare import assert_same_rows
 
 NO_BROADCAST = {
-    "profitlens.broadcastMaxRows": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
@@ -102,7 +101,7 @@ def test_fact_build_uses_shuffle_joins(spark, star_without_broadcast, monkeypatc
     monkeypatch.setattr(star_module, "dense_key", capture)
     try:
         s = star_without_broadcast
-        star_module.keyed_lines(s.staging, s.dim_customer, s.dim_product, s.dim_date, None, s.counts)
+        star_module.keyed_lines(s.staging, s.dim_customer, s.dim_product, s.dim_date)
     finally:
         for k, v in previous.items():
             if v is None:
