@@ -24,6 +24,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(filesystem.exists(hadoop_path) and filesystem.getFileStatus(hadoop_path).isDirectory())
 
 
+def finished_writes(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in ``folder`` that a Spark write has completed; none if it doesn't exist."""
+    if not exists(spark, folder):
+        return []
+    filesystem, hadoop_path = _filesystem(spark, folder)
+    names = [status.getPath().getName() for status in filesystem.listStatus(hadoop_path)]
+    return [name for name in names if exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
 def listing(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
     """Path, size and time of change of each file at or under ``path``; differs once a feed has changed."""
     filesystem, hadoop_path = _filesystem(spark, path)
