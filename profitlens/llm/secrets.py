@@ -6,10 +6,12 @@ hexadecimal strings. For other tokens an encoding is inferred (hexadecimal, base
 random: chi-squared for a uniform use of the alphabet, runs above and below its
 middle, and correlation of neighbours.
 
-What passes for random depends on length, so each token is compared with the
-ordinary words of the whole corpus in its class of length: its p-value is the
-share of those that look as random. Tokens are then reported with a bounded
-expected share of false discoveries, over all classes together.
+What passes for random depends on length and on the use of capitals, so each
+token is compared with ordinary language of its length. The words of each text
+are joined without spaces and cut into strings, for every class of length anew
+and every other string in capitals. A token's p-value is the share of strings of
+its class that look as random. Tokens are then reported with a bounded expected
+share of false discoveries, over all classes together.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ KNOWN = [
 #: Cheaper patterns with the same matches of sufficient length.
 LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}")
+WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]+(?![A-Za-z0-9+/_=-])")
 #: Alphabets in the order of their values; the first that has all of a token's symbols is its encoding.
 ALPHABETS = [
     "0123456789abcdef",
@@ -48,33 +51,41 @@ LENGTHS = [16, 20, 24, 32, 40, 64, 128]
 FALSE_SHARE = 0.01
 #: Steps into which the battery's result is divided.
 STEPS = 120
+CELLS = 2 * len(LENGTHS) * STEPS
 
 
-def _values() -> np.ndarray:
-    table = np.full((len(ALPHABETS), 128), -1, np.int16)
+def _places() -> np.ndarray:
+    """Where each symbol stands in each alphabet, between 0 and 1; negative where it is missing."""
+    table = np.full((len(ALPHABETS), 128), -1.0)
     for i, alphabet in enumerate(ALPHABETS):
-        table[i, [ord(c) for c in alphabet]] = range(len(alphabet))
-    table[-1, [ord("-"), ord("_")]] = 62, 63  # the same values in URLs
+        table[i, [ord(c) for c in alphabet]] = (np.arange(len(alphabet)) + 0.5) / len(alphabet)
+    table[-1, [ord("-"), ord("_")]] = table[-1, [ord("+"), ord("/")]]  # the same values in URLs
     return table
 
 
-VALUES = _values()
+PLACES = _places()
+#: A bit for each alphabet that has the symbol, and the first alphabet of each set of bits.
+HAVING = ((PLACES >= 0) << np.arange(len(ALPHABETS))[:, None]).sum(axis=0).astype(np.uint8)
+FIRST = np.array([(bits & -bits).bit_length() - 1 for bits in range(1 << len(ALPHABETS))])
+#: Alphabets whose letters are all capitals.
+CAPITALS = np.array([alphabet.isupper() for alphabet in ALPHABETS])
 _erfc = np.frompyfunc(math.erfc, 1, 1)
 
 
-def randomness(tokens: list[str]) -> np.ndarray:
-    """How far each token is from random symbols, in steps from 0: Fisher's sum of the three tests' log p-values."""
-    if not tokens:
+def _cells(codes: np.ndarray, n: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The cell of each of the strings of lengths ``n`` that stand one after another in ``codes``.
+
+    A cell numbers the use of capitals, a class of length, and how far the string
+    is from random symbols: Fisher's sum of the three tests' log p-values, in steps from 0.
+    """
+    if not len(n):
         return np.empty(0, np.int64)
-    codes = np.frombuffer("".join(tokens).encode("ascii"), np.uint8)
-    n = np.array([len(token) for token in tokens])
     begin = np.cumsum(n) - n
-    fits = np.array([np.logical_and.reduceat(row[codes] >= 0, begin) for row in VALUES])
-    encoding = fits.argmax(axis=0)
-    size = np.array([len(alphabet) for alphabet in ALPHABETS])[encoding]
-    place = (VALUES[np.repeat(encoding, n), codes] + 0.5) / np.repeat(size, n)  # between 0 and 1
+    encoding = FIRST[np.bitwise_and.reduceat(HAVING[codes], begin)]
+    place = PLACES.ravel()[np.repeat(encoding * 128, n) + codes]
 
-    quarters = np.array([np.add.reduceat((place * 4).astype(int) == q, begin, dtype=float) for q in range(4)])
+    quarter = np.repeat(np.arange(len(n)) * 4, n) + (place * 4).astype(np.int64)
+    quarters = np.bincount(quarter, minlength=4 * len(n)).reshape(-1, 4).T
     chi = ((quarters - n / 4) ** 2 / (n / 4)).sum(axis=0)
     uniform = _erfc(np.sqrt(chi / 2)).astype(float) + np.sqrt(2 * chi / np.pi) * np.exp(-chi / 2)
 
@@ -87,7 +98,31 @@ def randomness(tokens: list[str]) -> np.ndarray:
     serial = np.abs(np.add.reduceat(np.where(inner, centred * np.roll(centred, 1), 0), begin)) * 12 / np.sqrt(n - 1)
 
     p = np.array([uniform, _erfc(runs / math.sqrt(2)).astype(float), _erfc(serial / math.sqrt(2)).astype(float)])
-    return np.minimum(-np.log(np.maximum(p, 1e-12)).sum(axis=0) * 4, STEPS - 1).astype(np.int64)
+    steps = np.minimum(-np.log(np.maximum(p, 1e-12)).sum(axis=0) * 4, STEPS - 1).astype(np.int64)
+    return (CAPITALS[encoding] * len(LENGTHS) + classes) * STEPS + steps
+
+
+def _token_cells(tokens: list[str]) -> np.ndarray:
+    n = np.array([len(token) for token in tokens], np.int64)
+    codes = np.frombuffer("".join(tokens).encode("ascii"), np.uint8)
+    return _cells(codes, n, np.searchsorted(LENGTHS, n, side="right") - 1)
+
+
+def _ordinary_cells(texts: list[str]) -> np.ndarray:
+    """How many strings of ordinary language are in each cell.
+
+    A text's words are gone through from the start again to fill its last strings,
+    so short texts count in every class too.
+    """
+    joined = [np.frombuffer("".join(WORD.findall(text)).encode("ascii"), np.uint8) for text in texts]
+    joined = [codes for codes in joined if len(codes) >= LENGTHS[0]]
+    counts = np.zeros(CELLS, np.int64)
+    for i, length in enumerate(LENGTHS if joined else []):
+        pairs = np.concatenate([np.resize(codes, -(-len(codes) // (2 * length)) * 2 * length) for codes in joined])
+        pairs = pairs.reshape(-1, 2, length)
+        pairs[:, 1] &= 0xDF  # capitals
+        counts += np.bincount(_cells(pairs.ravel(), np.full(2 * len(pairs), length), i), minlength=CELLS)
+    return counts
 
 
 def known_spans(text: str) -> list[tuple[str, int, int]]:
@@ -100,7 +135,7 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-SCANNED = "known array<struct<kind:string,start:int,end:int>>, tokens array<struct<start:int,end:int,cell:int>>, words array<int>"
+SCANNED = "known array<struct<kind:string,start:int,end:int>>, tokens array<struct<start:int,end:int,cell:int>>, ordinary array<struct<cell:int,n:bigint>>"
 
 
 def _scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -110,37 +145,36 @@ def _scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 def _scan_together(texts: list[str]) -> pd.DataFrame:
-    """Known forms, other tokens with letters and digits, and the cells of ordinary words.
+    """Known forms, other tokens with letters and digits, and counts of ordinary strings by cell.
 
-    A cell numbers a class of length and a step of the battery's result.
+    Only the sum of the counts over all rows matters, so the first row has those of all ``texts``.
     """
     known = [known_spans(text) for text in texts]
-    matches = [(i, match) for i, text in enumerate(texts) for match in TOKEN.finditer(text)]
-    strings = [match[0] for _, match in matches]
-    classes = np.searchsorted(LENGTHS, [len(x) for x in strings], side="right") - 1
-    cells = (classes * STEPS + randomness(strings)).astype(int).tolist()
-    tokens, words = [[] for _ in texts], [[] for _ in texts]
-    for (i, match), cell in zip(matches, cells):
-        if match[0].isalpha():
-            words[i].append(cell)
-        elif any(map(str.isdigit, match[0])) and any(map(str.isalpha, match[0])):
-            if not any(start < match.end() and match.start() < end for _, start, end in known[i]):
-                tokens[i].append({"start": match.start(), "end": match.end(), "cell": cell})
+    tokens = [[] for _ in texts]
+    matches = []
+    for i, text in enumerate(texts):
+        for match in TOKEN.finditer(text):
+            if any(map(str.isdigit, match[0])) and any(map(str.isalpha, match[0])):
+                if not any(start < match.end() and match.start() < end for _, start, end in known[i]):
+                    matches.append((i, match))
+    for (i, match), cell in zip(matches, _token_cells([match[0] for _, match in matches]).tolist()):
+        tokens[i].append({"start": match.start(), "end": match.end(), "cell": cell})
+    counts = _ordinary_cells(texts)
+    ordinary = [[{"cell": cell, "n": counts[cell]} for cell in np.flatnonzero(counts).tolist()]] + [[]] * (len(texts) - 1)
     spans = [[{"kind": k, "start": a, "end": b} for k, a, b in found] for found in known]
-    return pd.DataFrame({"known": spans, "tokens": tokens, "words": words})
+    return pd.DataFrame({"known": spans, "tokens": tokens, "ordinary": ordinary})
 
 
 def _reported_cells(scanned: DataFrame, false_share: float) -> list[int]:
     """Cells whose tokens are reported (Benjamini and Hochberg's rule over all tokens of the corpus)."""
-    cells = len(LENGTHS) * STEPS
     counts = []
-    for cell in (F.explode("words"), F.explode("tokens.cell")):
-        count = np.zeros(cells)
-        for row in scanned.select(cell.alias("cell")).groupBy("cell").count().collect():  # a row for each cell at most
-            count[row["cell"]] = row["count"]
-        counts.append(count.reshape(len(LENGTHS), STEPS))
-    words, tokens = counts
-    p = ((np.cumsum(words, axis=1) + 1) / (words.sum(axis=1, keepdims=True) + 1)).ravel()
+    for cell, n in ((F.explode("ordinary"), "cell.n"), (F.explode("tokens"), F.lit(1))):
+        count = np.zeros(CELLS)
+        for row in scanned.select(cell.alias("cell")).groupBy("cell.cell").agg(F.sum(n).alias("n")).collect():  # a row for each cell at most
+            count[row["cell"]] = row["n"]
+        counts.append(count.reshape(-1, STEPS))
+    ordinary, tokens = counts
+    p = ((np.cumsum(ordinary, axis=1) + 1) / (ordinary.sum(axis=1, keepdims=True) + 1)).ravel()
     order = np.argsort(p, kind="stable")
     found = np.cumsum(tokens.ravel()[order])
     good = np.flatnonzero((found > 0) & (p[order] * tokens.sum() <= false_share * found))

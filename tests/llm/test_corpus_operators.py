@@ -173,6 +173,16 @@ def test_secrets_of_known_form_and_random_tokens_are_found(spark):
     }
 
 
+@pytest.mark.parametrize("length", [32, 40, 64, 128])
+def test_long_random_tokens_are_found_in_prose(spark, length):
+    rng = random.Random(length)
+    token = "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(length))  # made up for this test
+    texts = [f"see {token} there", *(_sentence(rng, 300) for _ in range(60)), "the report-of-2024-for-all-regions is here"]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    spans = {r.doc_id: [tuple(s) for s in r.spans] for r in found.where("size(spans) > 0").collect()}
+    assert spans == {0: [("random", 4, 4 + length)]}
+
+
 def test_no_rows_give_no_rows(nothing):
     for result in (
         exact_dedup.exact_duplicates(nothing), near_dedup.near_duplicates(nothing), repeats.without_repeats(nothing),
