@@ -17,6 +17,9 @@ from profitlens.llm.near_dedup import without_near_copies
 from profitlens.llm.quality import GOOD_SCORE, learnt_scores
 from profitlens.operators.workspace import materialize
 
+#: Documents count as near-duplicates from this percentage of common shingles on.
+NEAR_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -31,7 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return without_near_copies(docs)
+    return without_near_copies(docs, percent=NEAR_PERCENT)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

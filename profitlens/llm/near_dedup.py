@@ -4,45 +4,45 @@ A document is the set of its five-word shingles. Two small collections of
 minhash groups are computed for it, and every pair of a group of the first and a
 group of the second is a key: 12 + 12 groups of four minhashes give 144 tables
 of eight minhashes each, which would take 1,152 minhashes one by one and take 96
-here. Documents that share a key may be alike.
+here. Documents that share a key may be alike. The lower the similarity from
+which documents are linked, the more groups there are.
 
 Sharing keys only sorts documents into families. Within a family, full shingle
 sets are compared, so that links are exact. A large family is cut into blocks
 and each pair of blocks is compared on its own: no task holds a whole family, no
 pair of documents is left out, and only links that join two groups are returned.
 
-At a similarity of 0.85, a link is missed with a probability of 0.0003, and much
-less above; documents that are linked to several others have several chances.
+At the least similarity that links, a link is missed with a probability of 0.0003,
+and much less above; documents that are linked to several others have several chances.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.llm.components import connected_components
 from profitlens.operators.workspace import materialize
 
 WORDS = 5
-#: Documents are linked from this percentage of common shingles on.
+#: Documents are linked from this percentage of common shingles on, unless another is given.
 PERCENT = 85
-#: Groups in each of the two collections, and minhashes in a group.
-GROUPS, IN_GROUP = 12, 4
+#: Minhashes in a group, and the probability to miss a link of the least similarity.
+IN_GROUP, MISSED = 4, 0.0003
 #: Shingles that are compared in one block, about.
 BLOCK_SHINGLES = 250_000
 #: Words whose hashes a task remembers at most.
 REMEMBERED = 500_000
 
-_random = np.random.default_rng(7)
-_FACTORS = _random.integers(1, 2**63, 2 * GROUPS * IN_GROUP, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_MASKS = _random.integers(0, 2**63, 2 * GROUPS * IN_GROUP, dtype=np.uint64)
-_PLACES = _random.integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = np.random.default_rng(7).integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class _WordHashes(dict):
@@ -78,10 +78,24 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def _minhash_groups(found: np.ndarray) -> np.ndarray:
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+def groups_for(percent: int) -> int:
+    """Groups that each collection needs to find links from ``percent`` on."""
+    return math.ceil(math.log(MISSED / 2) / math.log(1 - (percent / 100) ** IN_GROUP)) if percent < 100 else 1
+
+
+@functools.cache
+def _minhashes(groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and masks of the hash functions of both collections."""
+    rng = np.random.default_rng(8)
+    factors = rng.integers(1, 2**63, 2 * groups * IN_GROUP, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors, rng.integers(0, 2**63, 2 * groups * IN_GROUP, dtype=np.uint64)
+
+
+def _minhash_groups(found: np.ndarray, groups: int) -> np.ndarray:
+    factors, masks = _minhashes(groups)
+    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(found), 4096):
-        values = (found[i : i + 4096, None] ^ _MASKS) * _FACTORS
+        values = (found[i : i + 4096, None] ^ masks) * factors
         np.minimum(least, values.min(axis=0), out=least)
     place = np.arange(1, IN_GROUP + 1, dtype=np.uint64)
     return _mixed((_mixed(least.reshape(-1, IN_GROUP)) * (place * np.uint64(2) + np.uint64(1))).sum(axis=1)).view(np.int64)
@@ -90,17 +104,21 @@ def _minhash_groups(found: np.ndarray) -> np.ndarray:
 SIGNATURE = "n_shingles bigint, set_digest binary, left_groups array<bigint>, right_groups array<bigint>"
 
 
-def _signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text in batch:
-            found = shingles(text)
-            if len(found):
-                groups = _minhash_groups(found)
-                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), groups[:GROUPS], groups[GROUPS:]))
-            else:
-                rows.append((0, None, None, None))
-        yield pd.DataFrame(rows, columns=["n_shingles", "set_digest", "left_groups", "right_groups"])
+def _signature(text: Column, groups: int) -> Column:
+    @F.pandas_udf(SIGNATURE)
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text in batch:
+                found = shingles(text)
+                if len(found):
+                    both = _minhash_groups(found, groups)
+                    rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), both[:groups], both[groups:]))
+                else:
+                    rows.append((0, None, None, None))
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_digest", "left_groups", "right_groups"])
+
+    return sign(text)
 
 
 def _sharing(keys: DataFrame) -> DataFrame:
@@ -110,7 +128,7 @@ def _sharing(keys: DataFrame) -> DataFrame:
     return keys.join(shared, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def _links(rows: pd.DataFrame) -> pd.DataFrame:
+def _links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between alike documents of one unit; one fewer than documents in each group that they form."""
     sets = [shingles(text) for text in rows["text"]]
     sizes = np.array([len(found) for found in sets], np.int64)
@@ -133,7 +151,7 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = counts[own]
         places = np.repeat(begins[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         common = np.bincount(owner[places], minlength=len(sets))[:i]
-        for j in np.flatnonzero(100 * common >= PERCENT * (sizes[:i] + size - common)).tolist():
+        for j in np.flatnonzero(100 * common >= percent * (sizes[:i] + size - common)).tolist():
             if root(i) != root(j):
                 parent[root(i)] = root(j)
                 found.append((i, j))
@@ -141,9 +159,10 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, dtype="int64")
 
 
-def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs`` with the group of near-duplicates that it belongs to.
 
+    Documents are linked when at least ``percent`` of all their shingles are common to both.
     ``docs`` needs an integer ``doc_id`` and ``text``. Returns ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id that can be reached over
     links) and ``kept`` (it is that document). Null and empty texts have no
@@ -151,8 +170,8 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
     document, linked with all that any of them is like. A row without an id
     is kept, and linked with nothing. No rows give no rows.
     """
-    signature = F.pandas_udf(_signatures, SIGNATURE)
-    signed = materialize(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"), "signatures")
+    signature = _signature(F.col("text"), groups_for(percent))
+    signed = materialize(docs.select("doc_id", signature.alias("s")).select("doc_id", "s.*"), "signatures")
     usable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = materialize(usable.groupBy("set_digest").agg(F.min("doc_id").alias("first_id")), "equal-sets")
     equal = usable.join(sets, "set_digest").where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
@@ -192,7 +211,7 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
         )
     )
     texts = docs.select("doc_id", "text").join(units, F.col("doc_id") == F.col("member"))
-    links = texts.groupBy("unit", "low", "high").applyInPandas(_links, "a bigint, b bigint")
+    links = texts.groupBy("unit", "low", "high").applyInPandas(lambda rows: _links(rows, percent), "a bigint, b bigint")
     components = materialize(connected_components(equal.unionByName(links)), "components")
     return signed.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
@@ -200,9 +219,9 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
     )
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each group is kept; all columns are returned."""
-    found = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("dropped"))
+    found = near_duplicates(docs, percent=percent).where("NOT kept").select(F.col("doc_id").alias("dropped"))
     found = materialize(found.distinct(), "near-copies")
     return docs.join(found, docs["doc_id"] == found["dropped"], "left_anti")
 

@@ -35,3 +35,14 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert ids["exact copies"] - ids["near copies"] == {copy for copy, i in near.items() if {copy, i} <= ids["exact copies"]}
     assert ids["tokens"] == ids["mixing"] <= ids["near copies"]
     assert docs.where("NOT decodes OR n_tokens = 0").isEmpty()
+
+
+def test_near_copies_are_dropped_from_four_fifths_on(spark, scratch_dir):
+    rng = random.Random(6)
+    texts = {i: _sentence(rng, 94) for i in range(60)}  # 90 shingles
+    for i in range(20):  # the last words are changed: 80 of 100 shingles stay common, or 79 of 101
+        texts[100 + i] = " ".join([*texts[i].split()[:-10], *(f"new{i}x{k}" for k in range(10))])
+        texts[200 + i] = " ".join([*texts[20 + i].split()[:-11], *(f"new{i}x{k}" for k in range(11))])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    kept = {row.doc_id for row in corpus_pipeline.drop_near_copies(spark, docs, scratch_dir).collect()}
+    assert set(texts) - kept == {100 + i for i in range(20)}
