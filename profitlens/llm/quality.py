@@ -16,15 +16,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from profitlens.operators.workspace import materialize
+
 PIECE_BYTES = 512
 DICTIONARY_BYTES = 112_640
-#: Labelled rows of each class that a model is fitted on at most, and characters taken of each.
+#: Labelled rows of each class that a model is fitted on at most, and pieces of each that a dictionary is trained on.
 SAMPLE_ROWS = 1500
-SAMPLE_CHARS = 8192
+TRAINING_PIECES = 16
 #: A document counts as good from this score on.
 GOOD_SCORE = 0.7
 
@@ -53,34 +56,40 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     """Fit on at most ``sample_rows`` labelled documents of each class (``quality`` 1 or 0).
 
     The rows with the smallest hashes of their ids are taken, so the sample does
-    not depend on file order. Half of them train the dictionaries, half the
+    not depend on file order. Half of them train the dictionaries, with pieces
+    picked by hash from all over each text. The other half's whole texts give the
     curve, weighted back to the classes' true shares. Labels that are null,
     repeated or without a document are ignored. If a class has no example, each
     score is the share of good labels (0.5 without any labels).
     """
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").dropDuplicates(["doc_id"])
     counts = dict(known.groupBy("quality").count().collect())
-    texts: dict[int, list[str]] = {0: [], 1: []}
-    for quality in texts:
-        chosen = known.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-        # The sample is bounded by sample_rows, so every executor can hold its ids.
-        found = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id").select(
-            "doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text")
-        )
-        texts[quality] = [r.text for r in sorted(found.collect(), key=lambda r: (r.doc_id, r.text)) if r.text]
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = known.where("quality = 1").orderBy(*order).limit(sample_rows)
+    chosen = chosen.unionByName(known.where("quality = 0").orderBy(*order).limit(sample_rows))
+    # The sample is bounded by sample_rows, so every executor can hold its ids.
+    sample = docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(chosen), "doc_id")
+    place = F.row_number().over(Window.partitionBy("quality").orderBy("doc_id", "text"))
+    sample = materialize(sample.select("quality", "text", place.alias("place")), "quality-sample")
     total = sum(counts.values())
     share = (counts.get(1, 0) + 1) / (total + 2)
-    if min(map(len, texts.values())) < 2:
+    sampled = dict(sample.groupBy("quality").count().collect())
+    if min(sampled.get(0, 0), sampled.get(1, 0)) < 2:
         return QualityModel(b"", b"", 0.0, float(np.log(share / (1 - share))))
-    good, bad = (_dictionary(texts[quality][::2]) for quality in (1, 0))
-    with_good, with_bad = _compressor(good), _compressor(bad)
-    x, y, weight = [], [], []
-    for quality, examples in texts.items():
-        held = examples[1::2]
-        x += [_difference(text, with_good, with_bad) for text in held]
-        y += [quality] * len(held)
-        weight += [counts[quality] / total / len(held)] * len(held)
-    return QualityModel(good, bad, *_logistic(np.array(x), np.array(y), np.array(weight) * len(x)))
+    picked = F.pandas_udf(_training_pieces, "array<binary>")
+    training = sample.where("place % 2 = 1").select("quality", "place", picked("text").alias("pieces")).orderBy("place").collect()
+    good, bad = (_dictionary([bytes(piece) for row in training if row.quality == quality for piece in row.pieces]) for quality in (1, 0))
+
+    @F.pandas_udf("double")
+    def difference(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with_good, with_bad = _compressor(good), _compressor(bad)
+        for batch in batches:
+            yield pd.Series([_difference(text, with_good, with_bad) for text in batch], dtype="float64")
+
+    held = sample.where("place % 2 = 0").select("quality", "place", difference("text").alias("x")).orderBy("quality", "place").collect()
+    y = np.array([row.quality for row in held])
+    weight = np.array([counts[quality] / total / (y == quality).sum() for quality in (0, 1)])[y]
+    return QualityModel(good, bad, *_logistic(np.array([row.x for row in held]), y, weight * len(y)))
 
 
 def _pieces(text: str | None) -> list[bytes]:
@@ -88,8 +97,13 @@ def _pieces(text: str | None) -> list[bytes]:
     return [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    pieces = [piece for text in texts for piece in _pieces(text)]
+def _training_pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The pieces of each text with the smallest hashes."""
+    for batch in batches:
+        yield pd.Series([sorted(_pieces(text), key=xxhash.xxh3_64_intdigest)[:TRAINING_PIECES] for text in batch], dtype=object)
+
+
+def _dictionary(pieces: list[bytes]) -> bytes:
     size = min(DICTIONARY_BYTES, max(1024, sum(map(len, pieces)) // 8))
     try:
         return zstandard.train_dictionary(size, pieces).as_bytes()

@@ -124,6 +124,15 @@ def test_quality_and_toxicity_are_learnt(spark):
     assert all((r.j.toxic_probability >= 0.5) == (r.doc_id % 3 == 0) for r in judged.collect())
 
 
+def test_quality_is_learnt_from_all_of_a_long_text(spark):
+    rng = random.Random(12)
+    ends = {1: "careful measured reasoning with sources ", 0: "CLICK HERE!! free $$$ winner now >>> "}
+    rows = [(i, _sentence(rng, 1700) + " " + ends[i % 2] * 200, i % 2) for i in range(60)]  # the first 9,000 characters tell nothing
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    score = quality.fit_quality(docs.drop("quality"), docs.drop("text")).scorer()
+    assert score(ends[1] * 20) > 0.9 and score(ends[0] * 20) < 0.1
+
+
 def test_sketches_estimate_and_merge(spark):
     words = [f"w{i}" for i in range(2000)]
     table = spark.createDataFrame([(1, " ".join(words[:1500])), (1, " ".join(words[500:])), (2, None)], "g int, text string")
