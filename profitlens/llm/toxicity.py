@@ -60,11 +60,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
 
     Labels only tell toxic from clean. Toxic examples get the higher grade where
     they have more typical features than the median toxic example. The sample is
-    taken by the hash of the id, whatever the order of the files. Null and
+    taken by the hash of the id, whatever the order of the files, and weighted
+    back to the classes' true shares. Null and
     repeated labels and those without a document are ignored; without toxic
     examples every text is judged clean.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    labelled = dict(known.groupBy("toxic").count().collect())
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = known.where("toxic = 1").orderBy(*order).limit(sample_rows)
     chosen = chosen.unionByName(known.where("toxic = 0").orderBy(*order).limit(sample_rows))
@@ -99,12 +101,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     is_toxic = np.array([row.toxic for row in rows])
     typical = x.sum(axis=1)
     grades = is_toxic * (1 + (typical > np.median(typical[is_toxic == 1])))
-    weights, thresholds = _ordinal(x, grades)
+    shares = np.array([labelled.get(c, 0) / sum(labelled.values()) / max(1, (is_toxic == c).sum()) for c in (0, 1)])
+    weights, thresholds = _ordinal(x, grades, shares[is_toxic] * len(rows))
     return SeverityModel(dict(zip(vocabulary, weights.tolist())), thresholds)
 
 
-def _ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400) -> tuple[np.ndarray, tuple[float, float]]:
-    """Weights and ordered thresholds of greatest likelihood, with a slight pull of weights to zero (Adam steps)."""
+def _ordinal(x: np.ndarray, grades: np.ndarray, counted: np.ndarray, steps: int = 400) -> tuple[np.ndarray, tuple[float, float]]:
+    """Weights and ordered thresholds of greatest likelihood, each example ``counted`` so many times, with a slight pull of weights to zero (Adam steps)."""
     free = np.concatenate([np.zeros(x.shape[1]), [1.0, 0.5]])  # the first threshold, and the log of the gap to the next
     mean, square = np.zeros_like(free), np.zeros_like(free)
     for step in range(1, steps + 1):
@@ -114,7 +117,7 @@ def _ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400) -> tuple[np.nd
         low, high = _sigmoid(bounds[grades] - position), _sigmoid(bounds[grades + 1] - position)
         low[grades == 0], high[grades == GRADES - 1] = 0, 1
         likelihood = np.maximum(high - low, 1e-9)
-        by_low, by_high = -low * (1 - low) / likelihood, high * (1 - high) / likelihood
+        by_low, by_high = -low * (1 - low) / likelihood * counted, high * (1 - high) / likelihood * counted
         by_first = by_high * (grades == 0) + by_low * (grades == 1)
         by_second = by_high * (grades == 1) + by_low * (grades == 2)
         gradient = np.concatenate([-x.T @ (by_low + by_high).astype(np.float32), [by_first.sum() + by_second.sum(), by_second.sum() * gap]])

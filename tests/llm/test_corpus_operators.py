@@ -133,6 +133,16 @@ def test_quality_is_learnt_from_all_of_a_long_text(spark):
     assert score(ends[1] * 20) > 0.9 and score(ends[0] * 20) < 0.1
 
 
+def test_toxicity_does_not_depend_on_the_size_of_the_sample(spark):
+    rng = random.Random(14)
+    toxic = [f"{_sentence(rng, 5)} {'vile' if i < 40 else ''}" for i in range(60)]
+    clean = [f"{_sentence(rng, 5)} {'vile' if i < 10 else ''}" for i in range(900)]
+    rows = [(i, text, int(i < 60)) for i, text in enumerate(toxic + clean)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    part, whole = (toxicity.fit_severity(docs.drop("toxic"), docs.drop("text"), n).above("so it is")[0] for n in (60, 1000))
+    assert abs(part - whole) < 0.02
+
+
 def test_sketches_estimate_and_merge(spark):
     words = [f"w{i}" for i in range(2000)]
     table = spark.createDataFrame([(1, " ".join(words[:1500])), (1, " ".join(words[500:])), (2, None)], "g int, text string")
