@@ -37,7 +37,9 @@ KNOWN = [
 #: Cheaper patterns with the same matches of sufficient length.
 LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}")
-WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]+(?![A-Za-z0-9+/_=-])")
+#: Random letters nearly always have a capital after another letter; ordinary words, also with hyphens, have none.
+UNLIKE_WORDS = re.compile(r"[0-9]|[A-Za-z][A-Z]")
+WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]*(?![A-Za-z0-9+/_=-])")
 #: Alphabets in the order of their values; the first that has all of a token's symbols is its encoding.
 ALPHABETS = [
     "0123456789abcdef",
@@ -145,7 +147,7 @@ def _scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 def _scan_together(texts: list[str]) -> pd.DataFrame:
-    """Known forms, other tokens with letters and digits, and counts of ordinary strings by cell.
+    """Known forms, other tokens that are unlike words, and counts of ordinary strings by cell.
 
     Only the sum of the counts over all rows matters, so the first row has those of all ``texts``.
     """
@@ -154,7 +156,7 @@ def _scan_together(texts: list[str]) -> pd.DataFrame:
     matches = []
     for i, text in enumerate(texts):
         for match in TOKEN.finditer(text):
-            if any(map(str.isdigit, match[0])) and any(map(str.isalpha, match[0])):
+            if UNLIKE_WORDS.search(match[0]) and any(map(str.isalpha, match[0])):
                 if not any(start < match.end() and match.start() < end for _, start, end in known[i]):
                     matches.append((i, match))
     for (i, match), cell in zip(matches, _token_cells([match[0] for _, match in matches]).tolist()):

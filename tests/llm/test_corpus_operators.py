@@ -202,6 +202,14 @@ def test_long_random_tokens_are_found_in_prose(spark, length):
     assert spans == {0: [("random", 4, 4 + length)]}
 
 
+def test_random_tokens_of_letters_only_are_found(spark):
+    rng = random.Random(2)
+    tokens = ["".join(rng.choice(letters) for _ in range(40)) for letters in (string.ascii_letters, string.ascii_uppercase)]  # made up for this test
+    texts = [*tokens, *(_sentence(rng, 300) for _ in range(200)), "INTERNATIONALIZATION of getElementsByClassName and state-of-the-art-methods"]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {r.doc_id for r in found.where("size(spans) > 0").collect()} == {0, 1}
+
+
 def test_no_rows_give_no_rows(nothing):
     for result in (
         exact_dedup.exact_duplicates(nothing), near_dedup.near_duplicates(nothing), repeats.without_repeats(nothing),
