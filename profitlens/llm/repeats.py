@@ -32,6 +32,8 @@ SPAN = LENGTH - HASHED + 1
 WIDTH = LENGTH + SPAN - 1
 #: Documents with a key from which on its strings are moved one by one, each by its own hash.
 COMMON = 2000
+#: Such strings that a task remembers, so that it moves each only once.
+REMEMBERED = 200_000
 
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,8 +78,13 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield kept.iloc[1:]
 
 
-def _snippets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of strings of one key, for the keys that each document shares with others."""
+def _snippets(batches: Iterator[pd.DataFrame], combine: bool) -> Iterator[pd.DataFrame]:
+    """Runs of strings of one key, for the keys that each document shares with others.
+
+    Strings of common keys go alone. With ``combine``, those that a smaller document of
+    this task has had before don't go: all that is sent of a stretch of them is its length, in 4 bytes.
+    """
+    smallest: dict[bytes, int] = {}
     for batch in batches:
         out = []
         for doc_id, text_hash, text, wanted, common in batch.itertuples(index=False):
@@ -89,11 +96,24 @@ def _snippets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ends = np.append(starts[1:], len(keys))
             chosen = np.isin(keys[starts], wanted)
             single = np.isin(keys[starts], common)[chosen].tolist()
+            known: list[list[int]] = []
             for start, end, alone in zip(starts[chosen].tolist(), ends[chosen].tolist(), single):
                 for a in range(start, end, 1 if alone else SPAN):
                     piece = data[a : a + LENGTH] if alone else data[a : min(a + SPAN, end) + LENGTH - 1]
+                    if alone and combine:
+                        digest = xxhash.xxh3_128_digest(piece)
+                        if smallest.get(digest, doc_id) < doc_id:
+                            if known and known[-1][1] >= a:
+                                known[-1][1] = a + LENGTH
+                            else:
+                                known.append([a, a + LENGTH])
+                            continue
+                        if len(smallest) >= REMEMBERED:
+                            smallest.clear()
+                        smallest[digest] = doc_id
                     key = xxhash.xxh3_64_intdigest(piece) - 2**63 if alone else int(keys[a])
                     out.append((key, doc_id, text_hash, a, piece))
+            out += [(int(keys[a]) ^ doc_id, doc_id, text_hash, a, (end - a).to_bytes(4, "little")) for a, end in known]
             if len(out) > 20_000:
                 yield pd.DataFrame(out, columns=["key", "doc_id", "text_hash", "start", "bytes"])
                 out = []
@@ -133,7 +153,7 @@ def maximal_repeats(snippets: list[bytes]) -> Iterator[tuple[int, np.ndarray, np
             open_intervals.append((length, begin))
 
 
-OCCURRENCES = "doc_id bigint, text_hash bigint, start bigint, end bigint, first_id bigint"
+OCCURRENCES = "repeat_id bigint, doc_id bigint, text_hash bigint, start bigint, end bigint, first_id bigint"
 COVERED = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 
 
@@ -147,13 +167,18 @@ def _scanned(batches: Iterator[pd.DataFrame], every: bool) -> Iterator[pd.DataFr
     """
     kept = None
     for batch in batches:
+        lengths = batch["bytes"].map(len)
+        if (known := batch[lengths < LENGTH]).size:
+            end = known["start"] + known["bytes"].map(lambda length: int.from_bytes(length, "little"))
+            yield known.assign(end=end)[["doc_id", "text_hash", "start", "end"]]
+            batch = batch[lengths >= LENGTH]
         if not len(batch):
             continue
         rows = batch if kept is None else pd.concat([kept[kept["key"] == batch["key"].iloc[0]], batch], ignore_index=True)
         ids, hashes, starts = (rows[name].to_numpy() for name in ("doc_id", "text_hash", "start"))
         snippets = rows["bytes"].tolist()
         begins = np.cumsum([0, *(len(snippet) + 1 for snippet in snippets)])  # with a gap behind each snippet
-        begun, lengths, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty((5, 0), np.int64)]
+        begun, lengths, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty((6, 0), np.int64)]
         for length, owner, place in maximal_repeats(snippets):
             docs = ids[owner]
             later = docs > docs.min()
@@ -162,14 +187,15 @@ def _scanned(batches: Iterator[pd.DataFrame], every: bool) -> Iterator[pd.DataFr
                 lengths.append(np.full(len(begun[-1]), length))
                 if every:
                     start = starts[owner] + place
-                    found.append(np.array([docs, hashes[owner], start, start + length, np.full(len(docs), docs.min())]))
+                    repeated = snippets[owner[0]][place[0] : place[0] + length]
+                    found.append(np.array([np.full(len(docs), xxhash.xxh3_64_intdigest(repeated) - 2**63), docs, hashes[owner], start, start + length, np.full(len(docs), docs.min())]))
         begun, lengths = np.concatenate(begun), np.concatenate(lengths)
 
         def covered(ends: np.ndarray) -> np.ndarray:
             return np.cumsum(np.bincount(begun, minlength=begins[-1] + 1) - np.bincount(ends, minlength=begins[-1] + 1)) > 0
 
         if every:
-            yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["doc_id", "text_hash", "start", "end", "first_id"])
+            yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["repeat_id", "doc_id", "text_hash", "start", "end", "first_id"])
         else:
             inside = np.diff(covered(begun + lengths).astype(np.int8), prepend=0)
             start, end = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)
@@ -200,25 +226,33 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """Occurrences of maximal repeats of 50 bytes or more in several documents.
 
     ``docs`` needs an integer ``doc_id`` and ``text``; rows without an id take no
-    part. Returns ``doc_id``, ``text_hash`` (tells texts of a repeated id apart),
+    part. Returns ``repeat_id`` (a hash of the repeated bytes, the same for all
+    occurrences), ``doc_id``, ``text_hash`` (0, or what tells texts of a repeated id apart),
     ``start`` and ``end`` in bytes of UTF-8, and ``first_id``, the smallest id of a
     document that has the passage. Documents whose whole text is that of a
-    smaller id are left out: see ``whole_copies``.
+    smaller id are left out: see ``whole_copies``. Of a passage in thousands of documents each string
+    of 50 bytes is a repeat of its own.
     """
     texts = _identified(docs)
-    return _sorted_snippets(texts, whole_copies(texts)).mapInPandas(lambda rows: _scanned(rows, True), OCCURRENCES)
+    found = _sorted_snippets(texts, whole_copies(texts), combine=False).mapInPandas(lambda rows: _scanned(rows, True), OCCURRENCES)
+    return found.groupBy("repeat_id", "doc_id", "text_hash", "start", "end").agg(F.min("first_id").alias("first_id"))
 
 
 def _identified(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a ``text_hash`` that is only needed, and else 0, where an id has several texts."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    several = texts.groupBy("doc_id").agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("most")).where("least < most")
+    several = materialize(several.select("doc_id", F.lit(True).alias("several")), "ids-with-several-texts")
+    return texts.join(several, "doc_id", "left").select("doc_id", F.when(F.col("several"), F.col("text_hash")).otherwise(0).alias("text_hash"), "text")
 
 
-def _sorted_snippets(docs: DataFrame, copies: DataFrame) -> DataFrame:
+def _sorted_snippets(docs: DataFrame, copies: DataFrame, combine: bool = True) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL")
     keyed = docs.select("doc_id", F.explode(F.pandas_udf(_keys, "array<bigint>")("text")).alias("key"))
     shared = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(_shared, "doc_id bigint, key bigint")
-    only_copies = copies.select("doc_id").distinct().join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_anti")
+    # Of an id with several texts one may be a copy and another not, so all of them take part.
+    only_copies = copies.where("text_hash = 0").select("doc_id").distinct().join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_anti")
     shared = materialize(shared, "shared-keys")
     common = shared.groupBy("key").count().where(F.col("count") > COMMON).select("key", F.col("key").alias("common"))
     wanted = (
@@ -227,7 +261,8 @@ def _sorted_snippets(docs: DataFrame, copies: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("key").alias("keys"), F.collect_set("common").alias("common"))
     )
-    snippets = docs.join(wanted, "doc_id").mapInPandas(_snippets, "key bigint, doc_id bigint, text_hash bigint, start int, bytes binary")
+    columns = "key bigint, doc_id bigint, text_hash bigint, start int, bytes binary"
+    snippets = docs.join(wanted, "doc_id").mapInPandas(lambda batches: _snippets(batches, combine), columns)
     return snippets.repartition("key").sortWithinPartitions("key", "doc_id")
 
 

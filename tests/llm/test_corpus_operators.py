@@ -82,16 +82,55 @@ def test_near_duplicates_are_those_of_full_shingle_sets(docs, rows):
     assert group[14] == 0
 
 
-def test_repeats_of_fifty_bytes_are_removed(docs, rows, monkeypatch):
+def _strings(text):
+    data = (text or "").encode()
+    return [data[s : s + 50] for s in range(len(data) - 49)]
+
+
+@pytest.fixture()
+def small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("common", [repeats.COMMON, 1])
+def test_repeats_of_fifty_bytes_are_removed(docs, rows, monkeypatch, small_batches, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
     first, expected = set(), {}
     for i, text, *_ in rows:
-        data = (text or "").encode()
-        strings = [data[s : s + 50] for s in range(len(data) - 49)]
+        data, strings = (text or "").encode(), _strings(text)
         gone = {s + k for s, x in enumerate(strings) if x in first for k in range(50)}
-        expected[i] = (len(data), len(gone), bytes(b for k, b in enumerate(data) if k not in gone))
+        expected[i] = (len(data), len(gone), len([k for k in gone if k - 1 not in gone]), bytes(b for k, b in enumerate(data) if k not in gone))
         first |= set(strings)
     found = repeats.without_repeats(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
+
+
+def test_texts_of_a_repeated_id_are_judged_apart(spark):
+    rng = random.Random(8)
+    a, b, c = (_sentence(rng, 25) for _ in range(3))
+    texts = [(1, a), (2, a), (2, f"{b} {c}"), (2, f"{b} {c}"), (3, f"x {c}"), (None, a)]
+    left = repeats.without_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in left)
+    assert kept == sorted([(0, a), (1, a), (2, ""), (2, f"{b} {c}"), (2, f"{b} {c}"), (3, "x")])
+
+
+@pytest.mark.parametrize("common", [repeats.COMMON, 1])
+def test_repeated_passages_are_whole_groups(docs, rows, monkeypatch, small_batches, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
+    texts = [(r[1] or "").encode() for r in rows]
+    found = repeats.repeated_passages(docs).collect()
+    copies = [i for i, text in enumerate(texts) if len(text) >= 50 and text in texts[:i]]
+    groups, covered = {}, set()
+    for r in found:
+        passage = texts[r.doc_id][r.start : r.end]
+        assert len(passage) >= 50 and groups.setdefault(r.repeat_id, passage) == passage and r.first_id <= r.doc_id
+        covered |= {(r.doc_id, r.start + k) for k in range(r.end - r.start - 49)}
+    assert len(found) == len({(r.repeat_id, r.doc_id, r.start) for r in found})
+    strings = {i: _strings(r[1]) for i, r in enumerate(rows) if i not in copies}
+    shared = {(i, s) for i, own in strings.items() for s, x in enumerate(own) if any(x in strings[j] for j in strings if j != i)}
+    assert shared and shared <= covered
 
 
 def test_ids_are_those_of_the_tokenizer_library_and_decode():
