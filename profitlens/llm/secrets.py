@@ -36,7 +36,7 @@ KNOWN = [
 ]
 #: Cheaper patterns with the same matches of sufficient length.
 LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}")
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 #: Random letters nearly always have a capital after another letter; ordinary words, also with hyphens, have none.
 UNLIKE_WORDS = re.compile(r"[0-9]|[A-Za-z][A-Z]")
 WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]*(?![A-Za-z0-9+/_=-])")
