@@ -9,7 +9,11 @@ then put in one random order over the whole corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.operators.workspace import materialize
@@ -39,21 +43,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: in
     """The documents of a mixed corpus, ``size`` times as large as ``docs``, in random order.
 
     ``weights`` has a row for each ``source`` with its ``weight``; the sum is
-    free. Documents of a source without a positive weight don't appear, and a
-    null source is a source of its own. All columns of ``docs`` are returned,
+    free, and sources that ``docs`` lacks don't count. Documents of a source without a positive weight don't appear, and a
+    null source is a source of its own. Null texts count as empty. All columns of ``docs`` are returned,
     with ``copy_number`` (1 for a document's first copy; a column of that name is replaced). Rows that repeat an id
     and a text get the same number of copies. No rows give no rows.
     """
     wanted = materialize(weights.where("weight > 0").groupBy("source").agg(F.max("weight").alias("weight")), "weights")
-    total = wanted.agg(F.sum("weight")).first()[0] or 1.0
     shares = source_shares(docs)
-    rates = wanted.join(shares, wanted.source.eqNullSafe(shares.source)).select(
-        wanted.source.alias("rate_source"), (F.lit(float(size)) * F.col("weight") / total / F.col("share")).alias("rate")
-    )
-    steps = materialize(rates.select("rate_source", _cumulative_poisson(F.col("rate")).alias("steps")), "rates")
+    present = wanted.join(shares, wanted.source.eqNullSafe(shares.source)).select(wanted.source.alias("rate_source"), "weight", "share")
+    total = present.agg(F.sum("weight")).first()[0] or 1.0
+    rate = F.lit(float(size)) * F.col("weight") / total / F.col("share")
+    steps = materialize(present.select("rate_source", F.pandas_udf(_cumulative_poisson, "first int, steps array<double>")(rate).alias("poisson")), "rates")
 
     point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) * F.lit(2.0**-53)
-    copies = F.size(F.filter("steps", lambda below: below <= point))
+    copies = F.col("poisson.first") + F.size(F.filter("poisson.steps", lambda below: below <= point))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy_number")
     rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     others = [F.col("row")[name].alias(name) for name in docs.columns if name != "copy_number"]
@@ -69,22 +72,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: in
     )
 
 
-def _cumulative_poisson(rate: Column) -> Column:
-    """P(count <= k) for k = 0, 1, ... until the rest is beyond a double's precision.
+def _cumulative_poisson(rates: pd.Series) -> pd.DataFrame:
+    """For each rate P(count <= k) for k = first, first + 1, ...; outside them it is 0 or 1 to a double's precision.
 
     Terms are added as logarithms, since exp(-rate) underflows for high rates.
     """
-    last = F.ceil(rate + 10 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log_term"), F.array(F.exp(-rate)).alias("steps"))
-
-    def add(so_far: Column, k: Column) -> Column:
-        log_term = so_far.log_term + F.log(rate / k)
-        return F.struct(
-            log_term.alias("log_term"),
-            F.concat(so_far.steps, F.array(F.element_at(so_far.steps, -1) + F.exp(log_term))).alias("steps"),
-        )
-
-    return F.aggregate(F.sequence(F.lit(1), last), start, add, lambda x: x.steps)
+    found = []
+    for rate in rates:
+        spread = 10 * math.sqrt(rate) + 20
+        first = max(0, int(rate - spread))
+        counts = np.arange(first + 1, int(rate + spread) + 1)
+        log_first = first * math.log(rate) - rate - math.lgamma(first + 1)
+        found.append((first, np.exp(log_first + np.append(0, np.cumsum(np.log(rate / counts)))).cumsum()))
+    return pd.DataFrame(found, columns=["first", "steps"])
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
