@@ -6,7 +6,10 @@ import hashlib
 import random
 import re
 import string
+import time
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,11 +202,39 @@ def test_sketches_estimate_and_merge(spark):
 def test_mixing_reaches_the_target_shares(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "'same length' AS text", "IF(id % 10 = 0, 'small', 'large') AS source", "1 AS copies")
     weights = spark.createDataFrame([("small", 1.0), ("large", 1.0), ("absent", 1.0)], "source string, weight double")
-    mixed = mixing.mix_sources(docs, weights.where("source <> 'absent'"))
+    mixed = mixing.mix_sources(docs, weights)
     counts = dict(mixed.groupBy("source").count().collect())
     assert all(abs(n - 10_000) < 600 for n in counts.values()) and mixed.columns == [*docs.columns, "copy_number"]
 
 
+@pytest.mark.parametrize("rate", [0.01, 1.0, 30.0, 1_000_000.0])
+def test_copies_follow_a_poisson_distribution(rate):
+    begun = time.monotonic()
+    (first, steps), = mixing._cumulative_poisson(pd.Series([rate])).itertuples(index=False)
+    assert time.monotonic() - begun < 1
+    share = np.diff(np.append(0, steps))
+    counts = first + np.arange(len(steps))
+    mean = (share * counts).sum()
+    assert mean == pytest.approx(rate, rel=1e-6) and (share * (counts - mean) ** 2).sum() == pytest.approx(rate, rel=1e-4)
+    assert steps[-1] == pytest.approx(1, abs=1e-7) and (first == 0 or steps[0] < 1e-12)
+
+
+def test_a_long_host_has_no_more_keys_than_rules_have_labels(spark):
+    url = "http://" + "a." * 5000 + "example.com/en/x"
+    pages = spark.createDataFrame([(1, url), (2, None), (2, None)], "page_id int, url string")
+    rules = spark.createDataFrame(url_filter.RULES, "host string, path string, verdict string")
+    assert [(r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).orderBy("page_id").collect()] == [("example.com/en/", "block"), (None, "allow"), (None, "allow")]
+    host, path = url_filter.host_and_path(F.col("url"))
+    assert pages.select(F.size(url_filter.candidate_keys(host, path, [1, 4], 3)).alias("n")).first().n == 6
+
+
+def test_few_keys_among_very_many_are_told_apart_by_the_first_filter(spark):
+    keys = spark.range(200_000).selectExpr("concat('k', id) AS key")
+    cascade = url_filter.BloomCascade(keys.where("key IN ('k1', 'k7')"), keys)
+    assert {r.key for r in keys.where(cascade.contains(F.col("key"))).collect()} == {"k1", "k7"}
+    assert keys.where(cascade.levels[0].passes(F.col("key"))).count() <= 6
+
+
 def test_the_cascade_is_exact_and_the_longest_rule_wins(spark):
     keys = spark.range(20_000).selectExpr("concat('k', id) AS key")
     listed = F.expr("hash(key) % 20 = 0")
@@ -241,6 +272,28 @@ def test_long_random_tokens_are_found_in_prose(spark, length):
     assert spans == {0: [("random", 4, 4 + length)]}
 
 
+@pytest.mark.parametrize("before", ["AWS_SECRET_ACCESS_KEY=", "signature=", "https://host/a?sig=", "x=="])
+def test_random_tokens_behind_an_equals_sign_are_found(spark, before):
+    rng = random.Random(before)
+    token = "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(40))  # made up for this test
+    texts = [f"see {before}{token} there", *(_sentence(rng, 300) for _ in range(60))]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).where("doc_id = 0").first()
+    assert ("random", 4 + len(before), 44 + len(before)) in [tuple(s) for s in found.spans]
+
+
+def test_known_forms_are_those_of_the_plain_patterns():
+    rng = random.Random(9)
+    plain = [
+        ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 12),
+        ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18), ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
+    ]
+    parts = ["password", "api_key", "TOKEN", "=", ": ", "'", '"', "AKIA", "0a1b2c3d", "ABCD1234", " ", "é", ".", "=="]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(14)))
+        expected = [(kind, *m.span()) for kind, p, group, least in plain for m in p.finditer(text) if len(m[group]) >= least]
+        assert secrets.known_spans(text) == expected, text
+
+
 def test_random_tokens_of_letters_only_are_found(spark):
     rng = random.Random(2)
     tokens = ["".join(rng.choice(letters) for _ in range(40)) for letters in (string.ascii_letters, string.ascii_uppercase)]  # made up for this test
