@@ -16,6 +16,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitlens.plans import analysis, approx, models, quality, reports
 from profitlens.plans.star import Star, build_star, date_spine, line_metrics, staging
@@ -83,9 +84,25 @@ def load_staging_inferred(spark: SparkSession, data_dir: str, target: str | None
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build afresh, validate and (only when clean) replace the stored warehouse tables."""
+    """Build afresh, validate and (only when clean) replace the stored warehouse tables.
+
+    Violations show in the result, and a ``RefusedWarning`` says that nothing was replaced.
+    """
     star = _new_star(spark, data_dir)
-    return warehouse.refresh_tables(star, target or new_work_dir(spark, "warehouse")).summary
+    return warehouse.refresh_tables(star, target or new_work_dir(spark, "warehouse")).warn_if_refused().summary
+
+
+def publish_consolidated_warehouse(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str = "retail_warehouse"
+) -> DataFrame:
+    """Load all three order feeds into one warehouse with its reporting views; lines that don't fit are set aside."""
+    csv = csv_text.write_load(csv_text.parse_landed_lines(read_table(spark, data_dir, "order_lines_csv")), new_work_dir(spark, "csv-lines"))
+    sheets = imported.write_load(imported.conform_imported(read_table(spark, data_dir, "imported_lines")), new_work_dir(spark, "imported-lines"))
+    feeds = {"order_lines": staging_of(spark, data_dir), "imported_lines": sheets.staging, "order_lines_csv": csv.staging}
+    unread = csv.quarantine.select(F.lit("order_lines_csv").alias("source"), "file_name", "line_no", "line", F.lit(None).cast("bigint").alias("row_id"))
+    unread = unread.unionByName(sheets.quarantine.select(F.lit("imported_lines").alias("source"), F.col("row_id").cast("bigint")), allowMissingColumns=True)
+    warehouse.consolidate(feeds, warehouse.described(unread), target or new_work_dir(spark, "consolidated"), database)
+    return warehouse.object_counts(spark, database)
 
 
 def write_fact_layout(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

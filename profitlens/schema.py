@@ -93,3 +93,50 @@ CONSTRAINT_RULES: list[tuple[str, str, str, int | None]] = (
 )
 
 DEFAULT_LOSS_THRESHOLD = "-1000.00"
+
+# What each column of the stored tables means.
+COLUMN_DESCRIPTIONS = {
+    "row_id": "Line number assigned by the source system",
+    "order_id": "Order number, shared by the lines of one order",
+    "order_date": "Day of the order",
+    "ship_date": "Day of the shipment",
+    "ship_mode": "Shipping service",
+    "customer_id": "Customer number of the source system",
+    "customer_name": "Name of the person or firm",
+    "segment": "Market segment of the customer",
+    "country": "Country of delivery",
+    "city": "City of delivery",
+    "state": "State of delivery",
+    "postal_code": "Postal code of delivery, with leading zeros",
+    "region": "Sales region of the delivery location",
+    "product_id": "Product number of the source system",
+    "category": "Product category",
+    "sub_category": "Product group within its category",
+    "product_name": "Product name",
+    "sales": "Revenue of the line after discount",
+    "quantity": "Units sold",
+    "discount": "Discount as a fraction of the list price",
+    "profit": "Profit of the line; negative for a loss, null if not delivered",
+    "reasons": "Why the line was set aside",
+    "customer_key": "Key of a customer at one delivery location",
+    "product_key": "Key of a product",
+    "date_key": "Day as the number yyyyMMdd",
+    "calendar_date": "Day",
+    "year": "Calendar year",
+    "quarter": "Quarter of the year, 1 to 4",
+    "month": "Month of the year, 1 to 12",
+    "month_name": "English name of the month",
+    "day_of_month": "Day of the month, 1 to 31",
+    "day_of_week": "Day of the week, from Sunday (1) to Saturday (7)",
+    "week_of_year": "Week of the year; weeks start on Sunday and week 1 has 1 January",
+    "sales_key": "Key of a fact line",
+    "order_date_key": "Day of the order, a date_key",
+    "ship_date_key": "Day of the shipment, a date_key",
+    "profit_missing_flag": "1 if profit is null, else 0",
+    "margin_pct": "Profit as a fraction of sales, null without sales",
+    "extreme_loss_flag": "1 if the line loses at least the threshold, else 0",
+    "file_name": "Landed file",
+    "line_no": "Line number within the file, from 1",
+    "line": "Text of the line",
+    "source": "Feed that delivered the row",
+}

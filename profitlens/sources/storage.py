@@ -6,6 +6,8 @@ filesystem interface, never through this machine's own file functions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +43,29 @@ def listing(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
         status = files.next()
         found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
     return tuple(sorted(found))
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all; fails if it exists."""
+    filesystem, final = _filesystem(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{final.getParent()}/.{final.getName()}-{uuid.uuid4().hex}")
+    out = filesystem.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if filesystem.exists(final) or not filesystem.rename(draft, final):
+        filesystem.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, in order; none if it doesn't exist."""
+    if not exists(spark, folder):
+        return []
+    filesystem, hadoop_path = _filesystem(spark, folder)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with those above it, unless it exists."""
+    filesystem, hadoop_path = _filesystem(spark, path)
+    filesystem.mkdirs(hadoop_path)
