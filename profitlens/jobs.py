@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from profitlens.plans import analysis, approx, models, quality, reports
 from profitlens.plans.star import Star, build_star, date_spine, line_metrics, staging
-from profitlens.sources import csv_text, imported, warehouse
+from profitlens.sources import csv_text, deliveries, imported, warehouse
 from profitlens.sources.order_lines import read_order_lines, read_table, table_path
 from profitlens.sources.storage import listing
 from profitlens.streaming import feeds
@@ -544,6 +544,14 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str, target: str | None =
     return feeds.run_dedup_lines(spark, data_dir, target or new_work_dir(spark, "stream-dedup"))
 
 
+def merge_order_deliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Fold each arriving delivery into a lasting star schema; returns its fact with business ids."""
+    target = target or new_work_dir(spark, "merged-deliveries")
+    arriving = feeds.table_stream(spark, data_dir, "order_lines", max_files_per_trigger=1)
+    deliveries.start_merging(arriving, f"{target}/tables", f"{target}/checkpoint").awaitTermination()
+    return deliveries.read_merged_fact(spark, f"{target}/tables")
+
+
 def stream_hourly_ingest_volume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Arrivals, late lines and sales per UTC hour of arrival, from the streamed feed."""
     return feeds.run_hourly_ingest_volume(spark, data_dir, target or new_work_dir(spark, "stream-hourly"))

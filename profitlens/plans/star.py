@@ -34,7 +34,7 @@ def staging(order_lines: DataFrame) -> DataFrame:
     return order_lines.select(*STAGING_COLUMNS)
 
 
-def _largest_labels(stg: DataFrame, keys: list[str], labels: list[str]) -> DataFrame:
+def largest_labels(stg: DataFrame, keys: list[str], labels: list[str]) -> DataFrame:
     """The largest value of each label per key.
 
     Spark sorts the input of an aggregate of text, so lines are first reduced to
@@ -54,14 +54,14 @@ def dim_customer(stg: DataFrame) -> DataFrame:
     non-NULL value of the group, independently of each other. Strings compare
     exactly, and NULL groups with NULL.
     """
-    grouped = _largest_labels(stg, CUSTOMER_LOCATION, ["customer_name", "segment"])
+    grouped = largest_labels(stg, CUSTOMER_LOCATION, ["customer_name", "segment"])
     keyed, _ = dense_key(grouped, CUSTOMER_LOCATION, "customer_key", "dim_customer")
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
 def dim_product(stg: DataFrame) -> DataFrame:
     """One row per product id, keyed 1..n in id order; labels are per-column maxima."""
-    grouped = _largest_labels(stg, ["product_id"], ["category", "sub_category", "product_name"])
+    grouped = largest_labels(stg, ["product_id"], ["category", "sub_category", "product_name"])
     keyed, _ = dense_key(grouped, ["product_id"], "product_key", "dim_product")
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
