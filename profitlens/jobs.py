@@ -18,7 +18,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.plans import analysis, approx, models, quality, reports
+from profitlens.plans import analysis, approx, decisions, models, quality, reports
 from profitlens.plans.star import Star, build_star, date_spine, line_metrics, staging
 from profitlens.sources import csv_text, deliveries, imported, warehouse
 from profitlens.sources.order_lines import read_order_lines, read_table, table_path
@@ -468,6 +468,26 @@ def state_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 # Approximate summaries ---------------------------------------------------------
 
 
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per customer with the usual name, segment and home location."""
+    return decisions.customer_master(staging_of(spark, data_dir))
+
+
+def loss_leader_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss-making products beside the profit of what else is in their orders."""
+    return decisions.loss_leader_baskets(star_for(spark, data_dir))
+
+
+def profit_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in profit, split into growth, mix and margin."""
+    return decisions.profit_change_drivers(star_for(spark, data_dir))
+
+
+def discount_cap_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss lines had discounts been capped, per sub-category and cap."""
+    return decisions.discount_cap_simulation(star_for(spark, data_dir))
+
+
 def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customer ids per order month."""
     return approx.approx_customers_by_month(star_for(spark, data_dir))
