@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from profitlens.sources import csv_files, csv_text, imported
 from tests.compare import assert_same_rows
 
@@ -37,6 +39,25 @@ def test_folder_of_files_round_trips(spark, small_dir, tmp_path):
     assert loaded.quarantine.count() == expected.quarantine.count()
 
 
+def test_large_files_are_split_and_keep_their_line_numbers(spark, tmp_path):
+    texts = {
+        "long": "\n".join(f"{i},é" + "x" * (i % 90) + "\r" * (i % 3 == 0) for i in range(9000)) + "\n",
+        "gaps": "\ufeffhead\n\n\n" + "\n".join("ab" * (i % 5) for i in range(5000)), "short": "one\n\ntwo", "empty": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        split = csv_files.landed_lines(spark, str(tmp_path), whole_bytes=100)
+        tasks = split.select("file_name", F.spark_partition_id().alias("task")).distinct()
+        assert tasks.where("file_name LIKE '%long.csv'").count() > 20
+        got = sorted(map(tuple, split.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = sorted((f, n, line.removeprefix("\ufeff")) for f, n, line in csv_files.landed_lines(spark, str(tmp_path)).collect())
+    assert got == whole and len(got) > 14_000
+
+
 def test_inferred_export_conforms(spark, tmp_path):
     # Made-up export for the test, as a spreadsheet tool would save it.
     text = (
