@@ -18,7 +18,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.plans import analysis, approx, decisions, models, quality, reports
+from profitlens.plans import analysis, approx, decisions, models, quality, reports, rollup
 from profitlens.plans.star import Star, build_star, date_spine, line_metrics, staging
 from profitlens.sources import csv_text, deliveries, imported, warehouse
 from profitlens.sources.order_lines import read_order_lines, read_table, table_path
@@ -488,6 +488,11 @@ def discount_cap_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.discount_cap_simulation(star_for(spark, data_dir))
 
 
+def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact orders, customers and products with sales and margin at every level of time, region and category."""
+    return rollup.dashboard_rollup(star_for(spark, data_dir))
+
+
 def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customer ids per order month."""
     return approx.approx_customers_by_month(star_for(spark, data_dir))
