@@ -3,6 +3,10 @@
 ``run`` applies the stages in order. Each stage works on all that the one before
 it kept, and its result is written as Parquet and read again, so a lost
 executor repeats one stage's tasks at most.
+
+A null text counts as an empty one throughout. Of empty texts that pass the
+quality stage one stays, as of any equal texts; repeated rows are copies like others.
+No documents give an empty result.
 """
 
 from __future__ import annotations
