@@ -18,7 +18,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitlens.plans import analysis, approx, decisions, models, quality, reports, rollup
+from profitlens.plans import analysis, approx, decisions, models, quality, reports, restated, rollup
 from profitlens.plans.star import Star, build_star, date_spine, line_metrics, staging
 from profitlens.sources import csv_text, deliveries, imported, warehouse
 from profitlens.sources.order_lines import read_order_lines, read_table, table_path
@@ -272,9 +272,29 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(read_order_lines(spark, data_dir))
 
 
+def repair_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All order lines, with missing order details taken from the other lines of the order."""
+    return restated.repair_order_lines(read_order_lines(spark, data_dir))
+
+
+def fact_difference_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why sales and profit in the fact differ from staging, per order month and cause."""
+    return restated.fact_difference_causes(star_for(spark, data_dir))
+
+
+def monthly_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's figures grew as late lines arrived."""
+    return restated.monthly_sales_restatements(read_order_lines(spark, data_dir))
+
+
 # Analyses --------------------------------------------------------------------
 
 
+def margin_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each value of five factors moves the margin when the others are held equal."""
+    return models.margin_driver_effects(star_for(spark, data_dir))
+
+
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales, total profit, margin and distinct orders over all fact lines."""
     return analysis.baseline_metrics(star_for(spark, data_dir))

@@ -19,6 +19,8 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, int) and not isinstance(v, bool):
         return Decimal(v).normalize()
     return v
