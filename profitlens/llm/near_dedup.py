@@ -8,9 +8,12 @@ here. Documents that share a key may be alike. The lower the similarity from
 which documents are linked, the more groups there are.
 
 Sharing keys only sorts documents into families. Within a family, full shingle
-sets are compared, so that links are exact. A large family is cut into blocks
-and each pair of blocks is compared on its own: no task holds a whole family, no
-pair of documents is left out, and only links that join two groups are returned.
+sets are compared, so that links are exact. A large family is cut into blocks, so
+no task holds a whole one. Each block is first compared within itself and with a few
+documents that all blocks of the family get; copies of one text then mostly form
+one group. Links inside a group change nothing, so what remains is to compare the
+documents outside the family's largest group with each other and with that group.
+Only links that join two groups are returned.
 
 At the least similarity that links, a link is missed with a probability of 0.0003,
 and much less above; documents that are linked to several others have several chances.
@@ -39,6 +42,8 @@ PERCENT = 85
 IN_GROUP, MISSED = 4, 0.0003
 #: Shingles that are compared in one block, about.
 BLOCK_SHINGLES = 250_000
+#: Documents of a large family that each of its blocks gets.
+GUESTS = 8
 #: Words whose hashes a task remembers at most.
 REMEMBERED = 500_000
 
@@ -159,6 +164,52 @@ def _links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, dtype="int64")
 
 
+def _compared(docs: DataFrame, units: DataFrame, percent: int) -> DataFrame:
+    """Links between the documents of each unit; ``units`` has ``member`` beside the columns that name its unit."""
+    texts = docs.select("doc_id", "text").join(units, F.col("doc_id") == F.col("member"))
+    return texts.groupBy("unit", "low", "high").applyInPandas(lambda rows: _links(rows, percent), "a bigint, b bigint")
+
+
+def _family_links(docs: DataFrame, members: DataFrame, block_shingles: int, percent: int) -> DataFrame:
+    """Links that join all alike documents of each family; ``members`` has ``doc_id``, ``n_shingles`` and ``family``."""
+    blocks = F.ceil(F.sum("n_shingles") / block_shingles).cast("int")
+    guests = F.array_distinct(F.array(F.min("doc_id"), *[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(1, GUESTS)]))
+    sizes = materialize(members.groupBy("family").agg(blocks.alias("blocks"), guests.alias("guests")), "family-blocks")
+    small = members.agg(F.ceil(F.sum("n_shingles") / block_shingles)).first()[0] or 1
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    # Small families share a unit: comparing them with each other costs little and adds no wrong link.
+    unit = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(int(small)))).otherwise(F.col("family"))
+    low = F.when(F.col("blocks") == 1, -1).otherwise(block)
+    own = members.join(sizes, "family").select(F.col("doc_id").alias("member"), unit.alias("unit"), low.alias("low"), low.alias("high"))
+    large = sizes.where("blocks > 1")
+    everywhere = large.select("family", "blocks", F.explode("guests").alias("member")).select(
+        "member", F.col("family").alias("unit"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low")
+    )
+    within = materialize(_compared(docs, own.unionByName(everywhere.withColumn("high", F.col("low"))).distinct(), percent), "links-within-blocks")
+    if large.isEmpty():
+        return within
+
+    groups = materialize(connected_components(within), "groups")
+    grouped = members.join(large.select("family"), "family").join(groups, F.col("doc_id") == F.col("node"), "left")
+    grouped = materialize(grouped.select("doc_id", "n_shingles", "family", F.coalesce("component", "doc_id").alias("group")), "grouped-members")
+    totals = grouped.groupBy("family", "group").agg(F.sum("n_shingles").alias("n"))
+    largest = totals.groupBy("family").agg(
+        F.max(F.struct("n", "group")).alias("main"), F.ceil((F.sum("n") - F.max("n")) / block_shingles).cast("int").alias("rest_blocks"),
+        F.ceil(F.max("n") / block_shingles).cast("int").alias("main_blocks"),
+    )
+    largest = materialize(largest.where("rest_blocks > 0"), "largest-groups")
+    # Blocks of the rest come first. Each of them meets all blocks; those of the largest group don't meet each other.
+    is_main = F.col("group") == F.col("main.group")
+    mixed = F.xxhash64("doc_id")
+    block = F.when(is_main, F.col("rest_blocks") + F.pmod(mixed, F.col("main_blocks"))).otherwise(F.pmod(mixed, F.col("rest_blocks"))).cast("int")
+    last = F.col("rest_blocks") + F.when(is_main, 0).otherwise(F.col("main_blocks")) - 1
+    met = grouped.join(largest, "family").select(
+        F.col("doc_id").alias("member"), F.col("family").alias("unit"), block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other")
+    )
+    between = met.select("member", "unit", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return within.unionByName(_compared(docs, between, percent))
+
+
 def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs`` with the group of near-duplicates that it belongs to.
 
@@ -192,26 +243,7 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES, perce
     families = materialize(connected_components(_sharing(materialize(keys, "keys"))), "families")
 
     members = firsts.join(families, F.col("doc_id") == F.col("node")).select("doc_id", "n_shingles", F.col("component").alias("family"))
-    members = materialize(members, "members")
-    weights = materialize(
-        members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks")), "family-blocks"
-    )
-    small = members.agg(F.ceil(F.sum("n_shingles") / block_shingles)).first()[0] or 1
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    units = (
-        members.join(weights, "family")
-        .select("doc_id", "family", "blocks", block.alias("block"), other.alias("other"))
-        .select(
-            F.col("doc_id").alias("member"),
-            # Small families share a unit: comparing them with each other costs little and adds no wrong link.
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(int(small)))).otherwise(F.col("family")).alias("unit"),
-            F.when(F.col("blocks") == 1, -1).otherwise(F.least("block", "other")).alias("low"),
-            F.greatest("block", "other").alias("high"),
-        )
-    )
-    texts = docs.select("doc_id", "text").join(units, F.col("doc_id") == F.col("member"))
-    links = texts.groupBy("unit", "low", "high").applyInPandas(lambda rows: _links(rows, percent), "a bigint, b bigint")
+    links = materialize(_family_links(docs, materialize(members, "members"), block_shingles, percent), "family-links")
     components = materialize(connected_components(equal.unionByName(links)), "components")
     return signed.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),

@@ -85,6 +85,50 @@ def test_near_duplicates_are_those_of_full_shingle_sets(docs, rows):
     assert group[14] == 0
 
 
+def _changed(words, rng, n):
+    words = list(words)
+    for place in rng.sample(range(len(words)), n):
+        words[place] = f"w{rng.random()}"
+    return words
+
+
+@pytest.mark.parametrize("steps", [False, True])
+def test_large_families_are_linked_across_blocks(spark, steps):
+    """Copies of one text, or a chain in which only neighbours are alike, in blocks of about three documents."""
+    rng = random.Random(9)
+    texts = [_sentence(rng, 120).split()]
+    for i in range(40):
+        texts.append(_changed(texts[-1] if steps else texts[0], rng, 2 if steps or i % 8 else 4))
+    rng.shuffle(texts)
+    sets = [{tuple(words[i : i + 5]) for i in range(116)} for words in texts]
+    group = list(range(len(sets)))
+    for _ in sets:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 85 * len(a | b):
+                    group[i] = min(group[i], group[j])
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, block_shingles=350).collect()}
+    assert found == dict(enumerate(group))
+
+
+def test_a_family_of_copies_costs_in_proportion_to_its_size(spark, monkeypatch):
+    rng = random.Random(2)
+    first = _sentence(rng, 120).split()
+    docs = spark.createDataFrame([(i, " ".join(_changed(first, rng, 1) if i else first)) for i in range(160)], "doc_id bigint, text string")
+    sent, compared = [], near_dedup._compared
+
+    def counted(docs, units, percent):
+        sent[-1] += units.count()
+        return compared(docs, units, percent)
+
+    monkeypatch.setattr(near_dedup, "_compared", counted)
+    for n in (80, 160):
+        sent.append(0)
+        assert near_dedup.near_duplicates(docs.where(F.col("doc_id") < n), block_shingles=1200).where("kept").count() == 1
+    assert sent[1] < 2.3 * sent[0]
+
+
 def _strings(text):
     data = (text or "").encode()
     return [data[s : s + 50] for s in range(len(data) - 49)]
