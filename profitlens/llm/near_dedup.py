@@ -243,7 +243,10 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES, perce
     families = materialize(connected_components(_sharing(materialize(keys, "keys"))), "families")
 
     members = firsts.join(families, F.col("doc_id") == F.col("node")).select("doc_id", "n_shingles", F.col("component").alias("family"))
-    links = materialize(_family_links(docs, materialize(members, "members"), block_shingles, percent), "family-links")
+    members = materialize(members, "members")
+    # Most documents are in no family: their texts are left behind once, before any comparison.
+    texts = docs.select("doc_id", "text").join(materialize(members.select("doc_id"), "member-ids"), "doc_id", "left_semi")
+    links = materialize(_family_links(materialize(texts, "member-texts"), members, block_shingles, percent), "family-links")
     components = materialize(connected_components(equal.unionByName(links)), "components")
     return signed.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),

@@ -354,3 +354,14 @@ def test_no_rows_give_no_rows(nothing):
         nothing.select(toxicity.severity(toxicity.fit_severity(nothing, nothing), F.col("text"))),
     ):
         assert result.count() == 0
+
+
+def test_near_duplicates_leave_texts_outside_families_behind(spark, monkeypatch):
+    rng = random.Random(12)
+    text = _sentence(rng, 60)
+    texts = [text, text + " end", *(_sentence(rng, 60) for _ in range(5))]  # made up for this test
+    sent, compared = [], near_dedup._compared
+    monkeypatch.setattr(near_dedup, "_compared", lambda docs, *rest: sent.append(docs.count()) or compared(docs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert near_dedup.near_duplicates(docs).where("NOT kept").count() == 1
+    assert sent == [2]
