@@ -87,3 +87,11 @@ def test_a_failed_delivery_leaves_the_tables_and_is_taken_up_again(spark, small_
     first = _rows(jobs.merge_order_deliveries(spark, small_dir, scratch_dir))
     assert_same_rows(first, _at_once(read_order_lines(spark, small_dir)))
     assert len(jobs.merge_order_deliveries(spark, small_dir, scratch_dir).collect()) == len(first)
+
+
+def test_files_that_arrive_together_are_one_delivery(spark, small_dir, scratch_dir):
+    lines = read_order_lines(spark, small_dir)
+    lines.repartition(3).write.parquet(f"{scratch_dir}/feed/order_lines.parquet")
+    found = _rows(jobs.merge_order_deliveries(spark, f"{scratch_dir}/feed", scratch_dir))
+    assert_same_rows(found, _at_once(lines))
+    assert table_sets.current(spark, f"{scratch_dir}/tables").number == 1
