@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from profitlens import jobs
-from profitlens.plans import star
+from profitlens.operators import joins
+from profitlens.plans import quality, star
 
 
 @pytest.mark.parametrize(
@@ -36,3 +37,20 @@ def test_dimensions_reduce_lines_before_they_compare_text(spark, small_dir, monk
         plan = df._jdf.queryExecution().sparkPlan().toString().splitlines()
         assert "HashAggregate" in next(line for line in reversed(plan[:-1]) if "Aggregate" in line)
         assert sum("partial_count" in line for line in plan) == 1
+
+
+def test_lines_that_come_once_are_not_grouped_by_all_columns(spark, small_dir):
+    lines = jobs.staging_of(spark, small_dir)
+    plan = quality.repeated_staging_lines(lines.distinct())._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+    assert quality.repeated_staging_lines(lines.distinct()).count() == 0
+
+
+def test_large_dimensions_are_looked_up_without_sorting_lines(spark, small_dir, monkeypatch):
+    built = jobs.star_for(spark, small_dir)
+    plans = []
+    monkeypatch.setattr(joins, "LARGE_LOOKUP", 0)
+    monkeypatch.setattr(star, "dense_key", lambda df, keys, name, label: (plans.append(df) or df.withColumn(name, F.lit(1)), 0))
+    star.keyed_lines(built.staging, built.dim_customer, built.dim_product, built.dim_date)
+    plan = plans[0]._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
