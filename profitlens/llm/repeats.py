@@ -1,10 +1,12 @@
 """Passages that repeat across documents, by enhanced suffix arrays.
 
 Equal strings must meet in one task, but moving every suffix of a corpus costs
-many times its size. So each string of ``LENGTH`` bytes gets a key, the smallest
-hash of the 16-byte strings in it. Neighbours mostly have the same key, and only
-keys that occur in several documents can hold repeats: just their strings are
-moved, as snippets, sorted by key.
+many times its size. So each string of ``LENGTH`` bytes gets a key: the smallest
+hash of the 16-byte strings in it, and short hashes of the 17 bytes before and
+behind that place. Neighbours mostly have the same key. Of two equal strings the
+smallest hash is the same, and so are the bytes on at least one side, since one
+side has 17 bytes or more within the string. Only keys that agree so far in several
+places can hold repeats: just their strings are moved, as snippets, sorted by hash.
 
 There a suffix array of the snippets is built with the common prefixes of
 neighbours. A scan with a stack visits the tree of their intervals; an interval
@@ -30,6 +32,11 @@ HASHED = 16
 #: Hashes in a string of LENGTH bytes; also the strings in one snippet at most.
 SPAN = LENGTH - HASHED + 1
 WIDTH = LENGTH + SPAN - 1
+#: Bytes that the smallest hash leaves of a string on its longer side, at least.
+BESIDE = SPAN // 2
+#: Lower bits of a key: 16 for the bytes before the place of the smallest hash, 16 for those behind.
+SIDES = 32
+_UPPER = np.uint64(2**64 - 2**SIDES)
 #: Documents with a key from which on its strings are moved one by one, each by its own hash.
 COMMON = 2000
 #: Such strings that a task remembers, so that it moves each only once.
@@ -40,42 +47,59 @@ _BYTES = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.ui
 _FACTORS = [np.uint64(x) for x in _random.integers(0, 2**62, 5, dtype=np.uint64) * np.uint64(4) + np.uint64(3)]
 
 
-def string_keys(data: bytes) -> np.ndarray:
-    """The key of the string of LENGTH bytes that starts at each place; empty for a shorter text."""
+def string_keys(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring strings of LENGTH bytes with the same key: first start, last start + 1, and key of each."""
     if len(data) < LENGTH:
-        return np.empty(0, np.int64)
-    hashes = [_BYTES[np.frombuffer(data, np.uint8)]]  # of 1, 2, 4, 8 and 16 bytes
-    for i in range(4):
-        last, step = hashes[-1], 1 << i
-        hashes.append(last[:-step] * _FACTORS[i] + last[step:])
-    of_each = (hashes[4] ^ (hashes[4] >> np.uint64(31))) * _FACTORS[4]
-    least = of_each ^ (of_each >> np.uint64(29))
+        return (np.empty(0, np.int64),) * 3
+    hashes = _BYTES[np.frombuffer(data, np.uint8)]
+    for i in range(4):  # of 2, 4, 8 and 16 bytes
+        hashes = hashes[: -(1 << i)] * _FACTORS[i] + hashes[1 << i :]
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * _FACTORS[4]
+    hashes ^= hashes >> np.uint64(29)
+    # With places in the lower half, the first of equal hashes wins, whatever surrounds the string.
+    least = (hashes & _UPPER) | np.arange(len(hashes), dtype=np.uint64)
     for i in range(5):  # the smallest of 2, 4, 8, 16 and 32 neighbours, and of all from two runs of 32
         least = np.minimum(least[: -(1 << i)], least[1 << i :])
-    return np.minimum(least[: -(SPAN - 32)], least[SPAN - 32 :]).view(np.int64)
+    least = np.minimum(least[: -(SPAN - 32)], least[SPAN - 32 :])
+    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    place = (least[starts] & ~_UPPER).astype(np.int64)
+    # The bytes beside the place lie in two strings of HASHED bytes. Beyond the text's ends anything will do.
+    far_before, before, behind, far_behind = (hashes.take(place + step, mode="clip") for step in (-BESIDE, -1, 1, BESIDE))
+    before, behind = ((far * _FACTORS[0] + near) * _FACTORS[1] >> np.uint64(48) for far, near in ((far_before, before), (far_behind, behind)))
+    keys = (least[starts] & _UPPER) | before << np.uint64(16) | behind
+    return starts, np.append(starts[1:], len(least)), keys.view(np.int64)
 
 
 def _keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in batches:
         for i in range(0, len(batch), 1000):
-            yield pd.Series([np.unique(string_keys((text or "").encode())) for text in batch.iloc[i : i + 1000]], dtype=object)
+            yield pd.Series([np.unique(string_keys((text or "").encode())[2]) for text in batch.iloc[i : i + 1000]], dtype=object)
+
+
+def _alike(keys: np.ndarray) -> np.ndarray:
+    """Whether another key has the same smallest hash and the same bytes before or behind it."""
+    with_before, with_behind = pd.Series(keys >> 16), pd.Series(keys & ~0xFFFF0000)
+    return (with_before.duplicated(keep=False) | with_behind.duplicated(keep=False)).to_numpy()
 
 
 def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows, sorted by key, whose key the row before or behind has too."""
-    kept = None
+    """Rows, sorted by key, whose key is like another row's; of a smallest hash with more than COMMON rows, all."""
+    waiting, common = None, None  # rows whose hash may go on in the next batch; a hash of which all rows are taken
     for batch in batches:
-        rows = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-        same = rows["key"].to_numpy()[1:] == rows["key"].to_numpy()[:-1]
-        with_next, with_last = np.append(same, False), np.append(False, same)
-        # The last row waits for the next batch; the one before it stays for comparison.
-        first = 0 if kept is None else 1
-        yield rows[(with_next | with_last)][lambda found: (found.index >= first) & (found.index < len(rows) - 1)]
-        kept = rows.iloc[-2:] if len(rows) > 1 else rows
-        if len(kept) == 1:
-            kept = pd.concat([kept.assign(key=~kept["key"]), kept], ignore_index=True)
-    if kept is not None and kept["key"].iloc[0] == kept["key"].iloc[1]:
-        yield kept.iloc[1:]
+        if not len(batch):
+            continue
+        rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+        keys = rows["key"].to_numpy()
+        hashes = keys >> SIDES
+        taken, last = _alike(keys) | (hashes == common), hashes == hashes[-1]
+        if hashes[-1] == common or last.sum() > COMMON:
+            common, waiting = hashes[-1], None
+            yield rows[taken | last]
+        else:
+            waiting = rows[last]
+            yield rows[taken & ~last]
+    if waiting is not None:
+        yield waiting[_alike(waiting["key"].to_numpy())]
 
 
 def _snippets(batches: Iterator[pd.DataFrame], combine: bool) -> Iterator[pd.DataFrame]:
@@ -89,15 +113,11 @@ def _snippets(batches: Iterator[pd.DataFrame], combine: bool) -> Iterator[pd.Dat
         out = []
         for doc_id, text_hash, text, wanted, common in batch.itertuples(index=False):
             data = (text or "").encode()
-            keys = string_keys(data)
-            if not len(keys):
-                continue
-            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            ends = np.append(starts[1:], len(keys))
-            chosen = np.isin(keys[starts], wanted)
-            single = np.isin(keys[starts], common)[chosen].tolist()
+            starts, ends, keys = string_keys(data)
+            chosen = np.isin(keys, wanted)
+            single = np.isin(keys, common)[chosen].tolist()
             known: list[list[int]] = []
-            for start, end, alone in zip(starts[chosen].tolist(), ends[chosen].tolist(), single):
+            for start, end, key, alone in zip(starts[chosen].tolist(), ends[chosen].tolist(), keys[chosen].tolist(), single):
                 for a in range(start, end, 1 if alone else SPAN):
                     piece = data[a : a + LENGTH] if alone else data[a : min(a + SPAN, end) + LENGTH - 1]
                     if alone and combine:
@@ -111,9 +131,8 @@ def _snippets(batches: Iterator[pd.DataFrame], combine: bool) -> Iterator[pd.Dat
                         if len(smallest) >= REMEMBERED:
                             smallest.clear()
                         smallest[digest] = doc_id
-                    key = xxhash.xxh3_64_intdigest(piece) - 2**63 if alone else int(keys[a])
-                    out.append((key, doc_id, text_hash, a, piece))
-            out += [(int(keys[a]) ^ doc_id, doc_id, text_hash, a, (end - a).to_bytes(4, "little")) for a, end in known]
+                    out.append((xxhash.xxh3_64_intdigest(piece) - 2**63 if alone else key >> SIDES, doc_id, text_hash, a, piece))
+            out += [(xxhash.xxh3_64_intdigest(data[a : a + LENGTH]) - 2**63 ^ doc_id, doc_id, text_hash, a, (end - a).to_bytes(4, "little")) for a, end in known]
             if len(out) > 20_000:
                 yield pd.DataFrame(out, columns=["key", "doc_id", "text_hash", "start", "bytes"])
                 out = []
@@ -207,21 +226,6 @@ def _scanned(batches: Iterator[pd.DataFrame], every: bool) -> Iterator[pd.DataFr
         kept = rows[new & (rows["key"] == rows["key"].iloc[-1]).to_numpy()]
 
 
-def _united(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Each list of spans as the fewest spans that cover the same."""
-    for batch in batches:
-        out = []
-        for spans in batch:
-            united: list[list[int]] = []
-            for start, end in sorted((span["start"], span["end"]) for span in spans):
-                if united and start <= united[-1][1]:
-                    united[-1][1] = max(end, united[-1][1])
-                else:
-                    united.append([start, end])
-            out.append([{"start": start, "end": end} for start, end in united])
-        yield pd.Series(out, dtype=object)
-
-
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Occurrences of maximal repeats of 50 bytes or more in several documents.
 
@@ -250,16 +254,17 @@ def _identified(docs: DataFrame) -> DataFrame:
 def _sorted_snippets(docs: DataFrame, copies: DataFrame, combine: bool = True) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL")
     keyed = docs.select("doc_id", F.explode(F.pandas_udf(_keys, "array<bigint>")("text")).alias("key"))
-    shared = keyed.repartition("key").sortWithinPartitions("key").mapInPandas(_shared, "doc_id bigint, key bigint")
+    least = F.shiftright("key", SIDES)
+    shared = keyed.repartition(least).sortWithinPartitions("key").mapInPandas(_shared, "doc_id bigint, key bigint")
     # Of an id with several texts one may be a copy and another not, so all of them take part.
     only_copies = copies.where("text_hash = 0").select("doc_id").distinct().join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_anti")
-    shared = materialize(shared, "shared-keys")
-    common = shared.groupBy("key").count().where(F.col("count") > COMMON).select("key", F.col("key").alias("common"))
+    shared = materialize(shared, "shared-keys").withColumn("least", least)
+    common = shared.groupBy("least").count().where(F.col("count") > COMMON).select("least", F.lit(True).alias("is_common"))
     wanted = (
         shared.join(only_copies, "doc_id", "left_anti")
-        .join(materialize(common, "common-keys"), "key", "left")
+        .join(materialize(common, "common-keys"), "least", "left")
         .groupBy("doc_id")
-        .agg(F.collect_set("key").alias("keys"), F.collect_set("common").alias("common"))
+        .agg(F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("is_common"), F.col("key"))).alias("common"))
     )
     columns = "key bigint, doc_id bigint, text_hash bigint, start int, bytes binary"
     snippets = docs.join(wanted, "doc_id").mapInPandas(lambda batches: _snippets(batches, combine), columns)
@@ -301,10 +306,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     copies = whole_copies(texts)
     repeats = _sorted_snippets(texts, copies).mapInPandas(lambda rows: _scanned(rows, False), COVERED)
     copies = copies.select("doc_id", "text_hash", F.lit(0).cast("bigint").alias("start"), F.col("n_bytes").cast("bigint").alias("end"))
-    spans = repeats.unionByName(copies).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    spans = spans.withColumn("spans", F.pandas_udf(_united, "array<struct<start:bigint,end:bigint>>")("spans"))
+    spans = repeats.unionByName(copies).groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "start", "end")).alias("spans"))
+    # Both joins take the same texts by the same id, so Spark moves them once.
+    with_spans = texts.where("doc_id IS NOT NULL").join(spans, "doc_id", "left")
+    joined = with_spans.unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
+    joined = joined.withColumn("spans", F.expr("filter(spans, span -> span.text_hash = text_hash)"))
     cut = F.pandas_udf(_without, "n_removed bigint, n_spans bigint, kept binary")
-    joined = texts.join(materialize(spans, "repeated-spans"), ["doc_id", "text_hash"], "left")
     return joined.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), cut("text", "spans").alias("cut")).select("doc_id", "n_bytes", "cut.*")
 
 

@@ -163,6 +163,14 @@ def test_texts_of_a_repeated_id_are_judged_apart(spark):
     assert kept == sorted([(0, a), (1, a), (2, ""), (2, f"{b} {c}"), (2, f"{b} {c}"), (3, "x")])
 
 
+def test_texts_with_only_short_phrases_in_common_are_not_moved(spark):
+    rng = random.Random(21)
+    phrases = [_sentence(rng, 9)[:28] for _ in range(10)]
+    texts = [" ".join(f"{_sentence(rng, 12)} {phrase}" for phrase in phrases) + f" {_sentence(rng, 12)}" for _ in range(6)]  # made up for this test
+    docs = repeats._identified(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert repeats._sorted_snippets(docs, repeats.whole_copies(docs)).count() == 0
+
+
 @pytest.mark.parametrize("common", [repeats.COMMON, 1])
 def test_repeated_passages_are_whole_groups(docs, rows, monkeypatch, small_batches, common):
     monkeypatch.setattr(repeats, "COMMON", common)
