@@ -47,13 +47,19 @@ _BYTES = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.ui
 _FACTORS = [np.uint64(x) for x in _random.integers(0, 2**62, 5, dtype=np.uint64) * np.uint64(4) + np.uint64(3)]
 
 
+def _hashed(data: np.ndarray) -> np.ndarray:
+    """A hash of each string of HASHED bytes; its upper bits are the better ones."""
+    hashes = _BYTES[data]
+    for i in range(4):  # of 2, 4, 8 and 16 bytes
+        hashes = hashes[: -(1 << i)] * _FACTORS[i] + hashes[1 << i :]
+    return hashes
+
+
 def string_keys(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings of LENGTH bytes with the same key: first start, last start + 1, and key of each."""
     if len(data) < LENGTH:
         return (np.empty(0, np.int64),) * 3
-    hashes = _BYTES[np.frombuffer(data, np.uint8)]
-    for i in range(4):  # of 2, 4, 8 and 16 bytes
-        hashes = hashes[: -(1 << i)] * _FACTORS[i] + hashes[1 << i :]
+    hashes = _hashed(np.frombuffer(data, np.uint8))
     hashes = (hashes ^ (hashes >> np.uint64(31))) * _FACTORS[4]
     hashes ^= hashes >> np.uint64(29)
     # With places in the lower half, the first of equal hashes wins, whatever surrounds the string.
@@ -149,16 +155,28 @@ def maximal_repeats(snippets: list[bytes]) -> Iterator[tuple[int, np.ndarray, np
     owner = np.repeat(np.arange(len(snippets)), suffixes)
     place = np.arange(suffixes.sum()) - np.repeat(np.cumsum(suffixes) - suffixes, suffixes)
     at = begins[owner] + place
+    before = np.where(place > 0, joined[at - 1], 0)
+    # All suffixes of an interval begin with the same LENGTH bytes. Where those always follow the same byte,
+    # the interval is no maximal repeat, so its suffixes needn't be sorted; nor need those of strings that come once.
+    hashes, strings = _hashed(joined), np.zeros(len(at), np.uint64)
+    for step in (*range(0, LENGTH - HASHED, HASHED), LENGTH - HASHED):
+        strings = strings * _FACTORS[4] + hashes[at + step]
+    string, different = pd.factorize(strings)
+    usual = np.zeros(len(different), before.dtype)
+    usual[string] = before
+    several = np.bincount(string, minlength=len(different)) > 1
+    several[several] = np.bincount(string, (before != usual[string]) | (before == 0), len(different))[several] > 0
+    chosen = several[string]
+    at, owner, place, before = at[chosen], owner[chosen], place[chosen], before[chosen]
     rows = np.lib.stride_tricks.sliding_window_view(joined, WIDTH)[at]
     left = sizes[owner] - place
     rows[np.arange(WIDTH) >= left[:, None]] = 0
     order = np.argsort(rows.view(f"S{WIDTH}").ravel(), kind="stable")
-    rows, owner, place, left = rows[order], owner[order], place[order], left[order]
+    rows, owner, place, left, before = rows[order], owner[order], place[order], left[order], before[order]
     differ = rows[1:] != rows[:-1]
     common = np.where(differ.any(axis=1), differ.argmax(axis=1), WIDTH)
     common = np.minimum(common, np.minimum(left[1:], left[:-1]))
     common[common < LENGTH] = 0
-    before = np.where(place > 0, joined[begins[owner] + place - 1], 0)
     changes = np.cumsum(np.append(0, (before[1:] != before[:-1]) | (before[1:] == 0)))
 
     open_intervals: list[tuple[int, int]] = []

@@ -373,3 +373,14 @@ def test_near_duplicates_leave_texts_outside_families_behind(spark, monkeypatch)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert near_dedup.near_duplicates(docs).where("NOT kept").count() == 1
     assert sent == [2]
+
+
+def test_only_strings_that_can_begin_a_maximal_repeat_are_sorted(monkeypatch):
+    rng = np.random.default_rng(3)
+    shared = bytes(rng.integers(97, 123, 70, dtype=np.uint8))  # made-up text
+    snippets = [b"1" + shared + b"2", b"3" + shared + b"4", bytes(rng.integers(97, 123, 84, dtype=np.uint8))]
+    sizes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda values, **options: sizes.append(len(values)) or argsort(values, **options))
+    found = [(length, sorted(owner.tolist()), place.tolist()) for length, owner, place in repeats.maximal_repeats(snippets)]
+    assert found == [(70, [0, 1], [1, 1])]
+    assert sizes == [2]
