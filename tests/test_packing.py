@@ -35,3 +35,21 @@ def test_sort_of_the_fact_moves_few_columns(spark, small_dir, monkeypatch):
     monkeypatch.setattr(star, "dense_key", sorted_columns)
     star.keyed_lines(built.staging, built.dim_customer, built.dim_product, built.dim_date)
     assert len(moved) == len(star.FACT_KEY_ORDER) + 3
+
+
+def test_packed_texts_are_packed_again_as_they_are(spark):
+    rows = [(i, a, b, a, b) for i, (a, b) in enumerate((a, b) for a in ODD for b in ODD)]
+    df = spark.createDataFrame(rows, "id int, a string, b string, c string, d string")
+    twice = packed(packed(df, keep=["id", "c", "d"], name="first"), keep=["id"])
+    assert len(twice.columns) == 2
+    assert sorted(map(tuple, unpacked(twice, df.columns).collect())) == rows
+
+
+def test_texts_of_dimensions_are_not_packed_for_each_line(spark, small_dir, monkeypatch):
+    built = jobs.star_for(spark, small_dir)
+    plans = []
+    monkeypatch.setattr(star, "dense_key", lambda df, keys, name, label: (plans.append(df) or df.withColumn(name, F.lit(1)), 0))
+    star.keyed_lines(built.staging, built.dim_customer, built.dim_product, built.dim_date)
+    joined = packed(plans[0], keep=star.FACT_KEY_ORDER)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    lines_only = [line for line in joined if "Project" in line and "sales" in line]
+    assert lines_only and not any("replace(" in line for line in lines_only)
